@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from .operators import checks, reports
+from .operators import checks, reports, results
 from .operators.profiles import load_settings
 from .session import configure
 from .sources import (
@@ -163,3 +163,80 @@ def check_domains(spark, folder):
 def table_summary(spark, folder):
     i = Inputs(spark, folder)
     return checks.table_summary(i.staged(), i.settings(), i.pool())
+
+
+# --- analyses over result payloads -------------------------------------------------------------
+
+
+def flatten_payload(spark, folder):
+    return results.flatten_payload(Inputs(spark, folder).staged())
+
+
+def recompute_winners(spark, folder):
+    return results.recompute_winners(Inputs(spark, folder).staged())
+
+
+def model_win_counts(spark, folder):
+    return results.model_win_counts(Inputs(spark, folder).challenge())
+
+
+def model_win_rate(spark, folder):
+    return results.model_win_rate(Inputs(spark, folder).challenge())
+
+
+def head_to_head(spark, folder):
+    return results.head_to_head(Inputs(spark, folder).challenge())
+
+
+def runner_up_margin(spark, folder):
+    return results.runner_up_margin(Inputs(spark, folder).challenge())
+
+
+def close_calls(spark, folder):
+    return results.close_calls(Inputs(spark, folder).challenge())
+
+
+def winner_changes(spark, folder):
+    return results.winner_changes(Inputs(spark, folder).challenge())
+
+
+def winner_streaks(spark, folder):
+    return results.winner_streaks(Inputs(spark, folder).challenge())
+
+
+def model_daily_trend(spark, folder):
+    return results.model_daily_trend(Inputs(spark, folder).staged())
+
+
+def rolling_model_avg(spark, folder):
+    return results.rolling_model_avg(Inputs(spark, folder).current())
+
+
+def in_use_model_history(spark, folder):
+    return results.in_use_model_history(Inputs(spark, folder).current())
+
+
+def model_switch_impact(spark, folder):
+    return results.model_switch_impact(Inputs(spark, folder).current())
+
+
+def type_leaderboard(spark, folder):
+    return results.type_leaderboard(Inputs(spark, folder).challenge())
+
+
+def current_vs_challenge(spark, folder):
+    return results.current_vs_challenge(Inputs(spark, folder).staged())
+
+
+def score_anomalies(spark, folder):
+    return results.score_anomalies(Inputs(spark, folder).current())
+
+
+def owner_summary(spark, folder):
+    i = Inputs(spark, folder)
+    return results.owner_summary(i.suites(), i.staged())
+
+
+def suite_activity(spark, folder):
+    i = Inputs(spark, folder)
+    return results.suite_activity(i.suites(), i.staged(), i.scores())
