@@ -9,7 +9,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from .operators import checks, reports, results
+from . import plans
+from .operators import checks, reports, results, rollup, scores
 from .operators.profiles import load_settings
 from .session import configure
 from .sources import (
@@ -240,3 +241,66 @@ def owner_summary(spark, folder):
 def suite_activity(spark, folder):
     i = Inputs(spark, folder)
     return results.suite_activity(i.suites(), i.staged(), i.scores())
+
+
+# --- raw judge scores ---------------------------------------------------------------------------
+
+
+def dedupe_scores(spark, folder):
+    return plans.write_and_read(scores.dedupe_scores(Inputs(spark, folder).scores()), "clean_scores")
+
+
+def invalid_scores(spark, folder):
+    i = Inputs(spark, folder)
+    bad = scores.invalid_scores(i.scores(), i.settings(), checks.pool_names(i.pool()))
+    return plans.write_and_read(bad, "score_quarantine")
+
+
+def score_distribution(spark, folder):
+    return scores.score_distribution(Inputs(spark, folder).scores())
+
+
+def model_score_summary(spark, folder):
+    return scores.model_score_summary(Inputs(spark, folder).scores())
+
+
+def judge_agreement(spark, folder):
+    return scores.judge_agreement(Inputs(spark, folder).scores())
+
+
+def judge_bias(spark, folder):
+    return scores.judge_bias(Inputs(spark, folder).scores())
+
+
+def hardest_items(spark, folder):
+    return scores.hardest_items(Inputs(spark, folder).scores())
+
+
+def late_scores(spark, folder):
+    return scores.late_scores(Inputs(spark, folder).scores())
+
+
+def duration_percentiles(spark, folder):
+    return scores.duration_percentiles(Inputs(spark, folder).scores())
+
+
+def approx_distinct_items(spark, folder):
+    return scores.approx_distinct_items(Inputs(spark, folder).scores())
+
+
+def sample_scores_for_audit(spark, folder):
+    return scores.sample_scores_for_audit(Inputs(spark, folder).scores())
+
+
+def score_rollup(spark, folder):
+    return rollup.score_rollup(Inputs(spark, folder).scores())
+
+
+def windowed_winners(spark, folder):
+    return rollup.windowed_winners(Inputs(spark, folder).scores())
+
+
+def challenge_results_from_scores(spark, folder):
+    i = Inputs(spark, folder)
+    s = i.settings()["challenge"]
+    return rollup.challenge_results_from_scores(i.scores(), s.eval_model, s.lag_minutes)
