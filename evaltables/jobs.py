@@ -7,13 +7,19 @@ tables put them under :func:`evaltables.session.output_root`.
 
 from __future__ import annotations
 
+import hashlib
+import os
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from . import plans
-from .operators import checks, reports, results, rollup, scores
+from .operators import checks, generate, reports, results, rollup, scores
 from .operators.profiles import load_settings
-from .session import configure
+from .plans import load, merge, quarantine, refresh, store
+from .session import configure, fresh_location, output_root
 from .sources import (
+    PROFILES,
     TableFolder,
     read_pool,
     read_profiles,
@@ -304,3 +310,77 @@ def challenge_results_from_scores(spark, folder):
     i = Inputs(spark, folder)
     s = i.settings()["challenge"]
     return rollup.challenge_results_from_scores(i.scores(), s.eval_model, s.lag_minutes)
+
+
+# --- loads, merges, quarantine and generated tables ---------------------------------------------
+
+
+def _tables(spark, folder: str) -> str:
+    """Output folder for tables derived from ``folder``: reruns on the same input reuse it."""
+    digest = hashlib.sha1(os.path.abspath(folder).encode()).hexdigest()[:16]
+    return f"{output_root(spark)}/{digest}"
+
+
+def load_current_results(spark, folder):
+    i = Inputs(spark, folder)
+    _, appended = load.load_results(i.current(), f"{_tables(spark, folder)}/current_results")
+    return appended
+
+
+def load_challenge_results(spark, folder):
+    i = Inputs(spark, folder)
+    _, appended = load.load_results(i.challenge(), f"{_tables(spark, folder)}/challenge_results")
+    return appended
+
+
+def resume_result_load(spark, folder):
+    i = Inputs(spark, folder)
+    root = f"{_tables(spark, folder)}/resumable"
+    parts = []
+    for profile in PROFILES:
+        location = f"{root}/{profile}"
+        load.resume_load(i.staged().where(F.col("profile") == profile).drop("profile"), profile, location, f"{root}/_commits")
+        parts.append(load.read_loaded(spark, location).select(F.lit(profile).alias("profile"), "*"))
+    out = parts[0].unionByName(parts[1])
+    return out.select(
+        "profile", "batch_id", "suite_id", "type", "test_set_from", "test_set_to", "test_set_size",
+        "created_at", "eval_model", "payload_ok",
+    )
+
+
+def merge_results(spark, folder):
+    i = Inputs(spark, folder)
+    root = f"{_tables(spark, folder)}/keyed"
+    parts = []
+    for profile in PROFILES:
+        rows = i.staged().where(F.col("profile") == profile).drop("profile")
+        parts.append(merge.keyed_view(merge.merge_into(rows, f"{root}/{profile}"), profile))
+    return parts[0].unionByName(parts[1])
+
+
+def quarantine_bad_results(spark, folder):
+    i = Inputs(spark, folder)
+    root = fresh_location(spark, "validated")
+    targets = {p: f"{root}/{p}_results" for p in PROFILES}
+    return quarantine.quarantine(i.staged(), i.settings(), i.pool(), targets, f"{root}/quarantine")
+
+
+def daily_refresh(spark, folder):
+    i = Inputs(spark, folder)
+    return refresh.daily_refresh(i.staged(), i.settings(), i.pool(), refresh.RefreshLocations(f"{_tables(spark, folder)}/refresh"))
+
+
+def _generated(spark, folder, profile: str):
+    i = Inputs(spark, folder)
+    names = [r[0] for r in i.pool().select("model_name").collect()]
+    rows = generate.generate_results(i.suites(), i.settings()[profile], sorted(names), seed=42)
+    store.append_results(generate.as_staged(rows), f"{_tables(spark, folder)}/generated_{profile}")
+    return rows
+
+
+def generate_current_table(spark, folder):
+    return generate.current_view(_generated(spark, folder, "current"))
+
+
+def generate_challenge_table(spark, folder):
+    return generate.challenge_view(_generated(spark, folder, "challenge"))

@@ -305,3 +305,53 @@ def table_summary(staged: DataFrame, settings: dict[str, ProfileSettings], pool:
         F.count_if("bounds_bad").alias("bound_violations"),
         F.count_if("domain_bad").alias("domain_violations"),
     )
+
+
+def quarantine_reasons(settings: dict[str, ProfileSettings], allowed: Column) -> Column:
+    """Broken rules of a parsed row, in order; only 'json' when the payload does not parse.
+
+    Rules: json, type, eval_model, size, times, entries, model, scores, duration, winner.
+    """
+    ok = F.col("payload_ok")
+    types = setting(settings, "task_types")
+    names = F.transform(entries(), lambda e: e["model_name"])
+    size = F.col("test_set_size")
+    times = ~F.coalesce(
+        (add_minutes(F.col("test_set_from"), setting(settings, "window_minutes")) == F.col("test_set_to"))
+        & (add_minutes(F.col("test_set_to"), setting(settings, "lag_minutes")) == F.col("created_at")),
+        F.lit(False),
+    )
+    count_bad = F.coalesce(
+        (F.size(entries()) != setting(settings, "models_per_row")) | (F.size(F.array_distinct(names)) != F.size(names)),
+        F.lit(True),
+    )
+    model_bad = F.exists(entries(), lambda e: ~F.coalesce(F.array_contains(allowed, e["model_name"]), F.lit(False)))
+    scores_bad = F.exists(entries(), lambda e: ~entry_bounds_ok(e, settings))
+    dur_bad = F.exists(
+        entries(),
+        lambda e: ~F.coalesce(
+            e["task_duration_sec"].between(setting(settings, "duration_min"), setting(settings, "duration_max")),
+            F.lit(False),
+        ),
+    )
+    winner_bad = ~stored_winner().eqNullSafe(rule_winner(entries()))
+    later = [
+        ("type", ~F.coalesce(F.array_contains(types, F.col("type")), F.lit(False))),
+        ("eval_model", ~F.coalesce(F.col("eval_model") == setting(settings, "eval_model"), F.lit(False))),
+        ("size", size.isNull() | (size < setting(settings, "size_min")) | (size > setting(settings, "size_max"))),
+        ("times", times),
+        ("entries", count_bad),
+        ("model", model_bad),
+        ("scores", scores_bad),
+        ("duration", dur_bad),
+        ("winner", winner_bad),
+    ]
+    checked = F.filter(
+        F.array(*[F.when(F.coalesce(c, F.lit(False)), F.lit(n)) for n, c in later]), lambda x: x.isNotNull()
+    )
+    return F.when(~ok, F.array(F.lit("json"))).otherwise(checked)
+
+
+def quarantine_flags(staged: DataFrame, settings: dict[str, ProfileSettings], pool: DataFrame) -> DataFrame:
+    """Staged rows with a ``reasons`` array (empty for rows that pass every rule)."""
+    return with_payload(staged).withColumn("reasons", quarantine_reasons(settings, pool_names(pool)))

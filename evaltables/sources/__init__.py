@@ -3,6 +3,7 @@
 from .tables import (
     PROFILE_SCHEMA,
     POOL_SCHEMA,
+    PROFILES,
     SCORES_SCHEMA,
     STAGED_SCHEMA,
     SUITES_SCHEMA,
