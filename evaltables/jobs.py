@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from . import plans
-from .operators import checks, generate, reports, results, rollup, scores
+from .operators import checks, generate, learning, ratings, reports, results, rollup, scores
 from .operators.profiles import load_settings
 from .plans import load, merge, quarantine, refresh, store
 from .session import configure, fresh_location, output_root
@@ -384,3 +384,40 @@ def generate_current_table(spark, folder):
 
 def generate_challenge_table(spark, folder):
     return generate.challenge_view(_generated(spark, folder, "challenge"))
+
+
+# --- ratings and models ---------------------------------------------------------------------
+
+
+def elo_ratings(spark, folder):
+    return ratings.elo_ratings(Inputs(spark, folder).challenge())
+
+
+def bradley_terry_strengths(spark, folder):
+    return ratings.bradley_terry_strengths(Inputs(spark, folder).challenge())
+
+
+def score_model_regression(spark, folder):
+    i = Inputs(spark, folder)
+    types = list(next(iter(i.settings().values())).task_types)
+    return learning.score_model_regression(i.scores(), checks.pool_names(i.pool()), types)
+
+
+def duration_model(spark, folder):
+    return learning.duration_model(Inputs(spark, folder).scores())
+
+
+def winner_forecast(spark, folder):
+    return learning.winner_forecast(Inputs(spark, folder).challenge())
+
+
+def judge_reliability_em(spark, folder):
+    confusion, _ = learning.judge_reliability(Inputs(spark, folder).scores())
+    return confusion
+
+
+def suite_clustering(spark, folder):
+    i = Inputs(spark, folder)
+    models = sorted(r[0] for r in i.pool().select("model_name").collect())
+    types = list(next(iter(i.settings().values())).task_types)
+    return learning.suite_clustering(i.scores(), i.suites(), models, types)
