@@ -130,28 +130,27 @@ def window_lookup(staged: DataFrame, ts: datetime = datetime(2025, 12, 15)) -> D
 def duplicate_results(staged: DataFrame) -> DataFrame:
     """Result keys delivered more than once: rows, batches, distinct payload texts, creation span.
 
-    Copies inside one batch are identical, so rows are first collapsed per (key, batch) with a
-    partial aggregate; the distinct payload count then runs over versions, not copies.
+    Copies inside one batch are identical, so rows are first collapsed per (key, batch, payload)
+    with a partial hash aggregate; each remaining row is one batch's version of the key, and the
+    distinct payload count then runs over versions, not copies.
     """
     key = ["profile", "suite_id", "test_set_from", "type"]
-    per_batch = staged.groupBy(*key, "batch_id").agg(
+    versions = staged.groupBy(*key, "batch_id", "eval_json").agg(
         F.count(F.lit(1)).alias("n"),
-        F.first("eval_json").alias("eval_json"),
         F.min("created_at").alias("first_created"),
         F.max("created_at").alias("last_created"),
     )
     return (
-        per_batch.groupBy(*key)
+        versions.groupBy(*key)
         .agg(
             F.sum("n").alias("row_count"),
-            F.count(F.lit(1)).alias("batches"),
+            F.count_distinct("batch_id").alias("batches"),
             F.count_distinct("eval_json").alias("payloads"),
             F.min("first_created").alias("first_created"),
             F.max("last_created").alias("last_created"),
         )
         .where(F.col("row_count") > 1)
-        .select(*key[:3], "type", F.col("row_count").cast("long"), "batches", "payloads",
-                "first_created", "last_created")
+        .select(*key, F.col("row_count").cast("long"), "batches", "payloads", "first_created", "last_created")
     )
 
 

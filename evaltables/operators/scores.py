@@ -33,8 +33,12 @@ def counted_scores(scores: DataFrame, *columns: str) -> DataFrame:
 
 
 def dedupe_scores(scores: DataFrame) -> DataFrame:
-    """One row per score_id, every column unchanged."""
-    return scores.dropDuplicates(["score_id"]).select(*SCORE_COLUMNS)
+    """One row per score_id, every column unchanged.
+
+    Re-deliveries are exact copies, so a plain ``distinct`` over all columns is one row per
+    score_id; it runs as a hash aggregate with map-side partial de-duplication.
+    """
+    return scores.select(*SCORE_COLUMNS).distinct()
 
 
 def _shared(settings: dict[str, ProfileSettings], field: str):
@@ -69,7 +73,7 @@ def invalid_scores(scores: DataFrame, settings: dict[str, ProfileSettings], allo
     The rules are evaluated per row before de-duplication; only failing rows reach the shuffle.
     """
     flagged = scores.select("score_id", "suite_id", score_reasons(settings, allowed_models).alias("reasons"))
-    return flagged.where(F.size("reasons") > 0).dropDuplicates(["score_id"])
+    return flagged.where(F.size("reasons") > 0).distinct()
 
 
 def score_distribution(scores: DataFrame) -> DataFrame:
@@ -193,4 +197,4 @@ def sample_scores_for_audit(scores: DataFrame, seed: int = 42, rate: float = 0.0
     sampled rows.
     """
     u = F.shiftrightunsigned(F.xxhash64(F.lit(seed), F.col("score_id")), 11).cast("double") / float(1 << 53)
-    return scores.where(u < rate).dropDuplicates(["score_id"]).select(*SCORE_COLUMNS)
+    return scores.where(u < rate).select(*SCORE_COLUMNS).distinct()
