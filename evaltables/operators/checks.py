@@ -204,10 +204,11 @@ def entry_bounds_ok(e: Column, settings: dict[str, ProfileSettings]) -> Column:
 def check_score_bounds(staged: DataFrame, settings: dict[str, ProfileSettings]) -> DataFrame:
     """Every payload entry outside ``score_min <= min <= avg <= max <= score_max`` or with std < 0."""
     parsed = with_payload(staged).where("payload_ok")
+    # The outer form keeps Spark from inferring a non-empty filter that would parse the JSON again.
     flat = parsed.select(
         "profile", "batch_id", "suite_id", "type", "test_set_from",
-        F.posexplode(entries()).alias("pos", "e"),
-    )
+        F.posexplode_outer(entries()).alias("pos", "e"),
+    ).where(F.col("pos").isNotNull())
     return flat.where(~entry_bounds_ok(F.col("e"), settings)).select(
         "profile", "batch_id", "suite_id", "type", "test_set_from", F.col("pos").cast("int"),
         F.col("e.model_name").alias("model_name"), F.col("e.min").alias("min"),
@@ -268,8 +269,8 @@ def check_domains(staged: DataFrame, settings: dict[str, ProfileSettings], pool:
     """One row per staged row and broken domain rule."""
     parsed = with_payload(staged)
     return parsed.select(
-        *ROW_ID, F.explode(domain_rules(settings, pool_names(pool))).alias("rule")
-    ).select("profile", "batch_id", "suite_id", "type", "test_set_from", "rule")
+        *ROW_ID, F.explode_outer(domain_rules(settings, pool_names(pool))).alias("rule")
+    ).where(F.col("rule").isNotNull()).select("profile", "batch_id", "suite_id", "type", "test_set_from", "rule")
 
 
 def winner_ok(settings: dict[str, ProfileSettings]) -> Column:

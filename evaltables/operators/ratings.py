@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from ..functions.payload import entries
 from ..session import checkpoint_root
-from .results import head_to_head, latest_rows, ordered_pairs, ranked_names_of
+from .results import explode_pairs, head_to_head, latest_rows, ranked_names_of
 
 ELO_START = 1500.0
 ELO_K = 16.0
@@ -70,9 +70,9 @@ def elo_ratings(challenge: DataFrame, partitions: int | None = None) -> DataFram
     appearances = ordered.select(F.explode("ranked").alias("model_name")).groupBy("model_name").agg(
         F.count(F.lit(1)).alias("rows")
     )
-    wins = ordered.select(F.explode(ordered_pairs(F.col("ranked"))).alias("p")).groupBy(
-        F.col("p.a").alias("model_name")
-    ).agg(F.count(F.lit(1)).alias("pairs_won"))
+    wins = explode_pairs(ordered, "ranked", []).groupBy(F.col("winner").alias("model_name")).agg(
+        F.count(F.lit(1)).alias("pairs_won")
+    )
     return final.join(appearances, "model_name", "left").join(wins, "model_name", "left").select(
         "model_name", "rating", F.coalesce("rows", F.lit(0)).cast("long").alias("rows"),
         F.coalesce("pairs_won", F.lit(0)).cast("long").alias("pairs_won"),

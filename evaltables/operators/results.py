@@ -25,13 +25,15 @@ def latest_rows(staged: DataFrame, parsed_only: bool = True) -> DataFrame:
     """Latest delivered version of each result key, with ``payload_ok`` and ``payload``.
 
     Copies inside one batch are identical, so any row with the top batch_id will do. The
-    row_number filter is planned with a per-partition group limit before the shuffle.
+    row_number filter is planned with a per-partition group limit before the shuffle. The payload
+    is parsed below the window: filters on it then stay above the window, so the JSON text is
+    parsed once per row instead of once in a pushed-down filter and again in the projection.
     """
     key = [c for c in RESULT_KEY if c in staged.columns]
     w = Window.partitionBy(*key).orderBy(F.col("batch_id").desc())
-    latest = staged.withColumn("version_rank", F.row_number().over(w)).where("version_rank = 1").drop("version_rank")
-    parsed = with_payload(latest)
-    return parsed.where("payload_ok") if parsed_only else parsed
+    parsed = with_payload(staged)
+    latest = parsed.withColumn("version_rank", F.row_number().over(w)).where("version_rank = 1").drop("version_rank")
+    return latest.where("payload_ok") if parsed_only else latest
 
 
 def flatten_payload(staged: DataFrame) -> DataFrame:
@@ -92,20 +94,16 @@ def _first_listed(ranked: Column) -> Column:
     )
 
 
-def ordered_pairs(ranked_names: Column) -> Column:
-    """For a list of names in rank order, every (ahead, behind) pair as ``struct<a, b>``."""
-    n = F.size(ranked_names)
-    idx = F.sequence(F.lit(0), F.greatest(n - 1, F.lit(0)))
-    pairs = F.flatten(
-        F.transform(
-            idx,
-            lambda i: F.transform(
-                F.filter(idx, lambda j: (j > i) & (j < n)),
-                lambda j: F.struct(F.get(ranked_names, i).alias("a"), F.get(ranked_names, j).alias("b")),
-            ),
-        )
-    )
-    return F.when(n >= 2, pairs).otherwise(F.array().cast("array<struct<a:string,b:string>>"))
+def explode_pairs(df: DataFrame, names: str, keep: list[str]) -> DataFrame:
+    """One row per (ahead, behind) pair of a rank-ordered name list: columns ``winner``, ``loser``.
+
+    Two generators over the materialised list, so the list is built once per row and each pair is
+    one output row (a list of k names gives k*(k-1)/2 rows).
+    """
+    # The outer forms keep Spark from inferring a non-empty filter that would rebuild the list.
+    first = df.select(*keep, names, F.posexplode_outer(names).alias("i", "winner"))
+    second = first.select(*keep, "i", "winner", F.posexplode_outer(names).alias("j", "loser"))
+    return second.where(F.col("j") > F.col("i")).select(*keep, "winner", "loser")
 
 
 def ranked_names_of(eval_list: Column) -> Column:
@@ -115,10 +113,9 @@ def ranked_names_of(eval_list: Column) -> Column:
 
 def pair_outcomes(challenge: DataFrame) -> DataFrame:
     """One row per latest challenge result and ordered pair: ``model_a`` ranked ahead of ``model_b``."""
-    latest = latest_rows(challenge)
-    return latest.select(
-        "suite_id", "test_set_from", "type", F.explode(ordered_pairs(ranked_names_of(entries()))).alias("p")
-    ).select("suite_id", "test_set_from", "type", F.col("p.a").alias("winner"), F.col("p.b").alias("loser"))
+    key = ["suite_id", "test_set_from", "type"]
+    ranked = latest_rows(challenge).select(*key, ranked_names_of(entries()).alias("ranked"))
+    return explode_pairs(ranked, "ranked", key)
 
 
 def head_to_head(challenge: DataFrame) -> DataFrame:

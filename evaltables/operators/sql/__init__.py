@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) stating what several queries return.
+"""SQL statements (DuckDB dialect) of what several queries return, written independently of the jobs.
 
 Each ``<query>.sql`` file reads the input tables as views named after them and returns the same
 columns as the Spark job of that name. The test suite compares the two.
@@ -9,7 +9,7 @@ from __future__ import annotations
 from importlib import resources
 
 
-def reference_sql(name: str) -> str | None:
+def sql_statement(name: str) -> str | None:
     path = resources.files(__package__).joinpath(f"{name}.sql")
     return path.read_text() if path.is_file() else None
 

@@ -1,4 +1,4 @@
-"""Readers for the staged result tables, the raw judge scores and the reference tables."""
+"""Readers for the staged result tables, the raw judge scores and the settings tables (profiles, model pool, suites)."""
 
 from .tables import (
     PROFILE_SCHEMA,
