@@ -19,9 +19,14 @@ PAYLOAD_DDL = f"struct<win_model:string,eval:{EVAL_DDL}>"
 ENTRY_FIELDS = ("model_name", "avg", "min", "max", "std", "task_duration_sec")
 
 
-def parse_variant(text: Column | str) -> Column:
-    """JSON text to a variant value; null when the text is null or not valid JSON."""
-    return F.try_parse_json(F.col(text) if isinstance(text, str) else text)
+def parse_variant(text: Column | str, strict: bool = False) -> Column:
+    """JSON text to a variant value.
+
+    Lenient (default): null when the text is null or not valid JSON. Strict: invalid text fails the
+    job, for pipelines that must stop on a malformed delivery rather than load it as bad.
+    """
+    col = F.col(text) if isinstance(text, str) else text
+    return F.parse_json(col) if strict else F.try_parse_json(col)
 
 
 def typed_payload(variant: Column | str) -> Column:
@@ -29,12 +34,13 @@ def typed_payload(variant: Column | str) -> Column:
     return F.try_variant_get(F.col(variant) if isinstance(variant, str) else variant, "$", PAYLOAD_DDL)
 
 
-def with_payload(df: DataFrame, text: str = "eval_json", keep_variant: bool = False) -> DataFrame:
+def with_payload(df: DataFrame, text: str = "eval_json", keep_variant: bool = False, strict: bool = False) -> DataFrame:
     """Adds ``payload_ok`` (the text parses as JSON) and ``payload`` (typed struct, null if not).
 
-    The parse runs once; the variant column is reused by both derived columns.
+    The parse runs once; the variant column is reused by both derived columns. With ``strict``,
+    malformed text fails the job instead of giving ``payload_ok`` false.
     """
-    out = df.withColumn("payload_variant", parse_variant(text))
+    out = df.withColumn("payload_variant", parse_variant(text, strict))
     out = out.withColumn("payload_ok", F.col("payload_variant").isNotNull()).withColumn(
         "payload", typed_payload("payload_variant")
     )

@@ -416,6 +416,11 @@ def judge_reliability_em(spark, folder):
     return confusion
 
 
+def judge_answer_truth(spark, folder):
+    _, answers = learning.judge_reliability(Inputs(spark, folder).scores())
+    return answers
+
+
 def suite_clustering(spark, folder):
     i = Inputs(spark, folder)
     models = sorted(r[0] for r in i.pool().select("model_name").collect())
