@@ -57,7 +57,7 @@ def stored_winner(payload: str = "payload") -> Column:
 
 def entry_count(payload: str = "payload") -> Column:
     """Length of the eval list; null when the list is absent."""
-    return F.when(entries(payload).isNotNull(), F.size(entries(payload))).cast("int")
+    return F.array_size(entries(payload)).cast("int")
 
 
 def first_entry(payload: str = "payload") -> Column:

@@ -237,8 +237,8 @@ def domain_rules(settings: dict[str, ProfileSettings], allowed: Column) -> Colum
         ("type", ~F.coalesce(F.array_contains(types, F.col("type")), F.lit(False))),
         ("eval_model", F.col("eval_model").isNull() | (F.col("eval_model") != setting(settings, "eval_model"))),
         ("size", size.isNull() | (size < setting(settings, "size_min")) | (size > setting(settings, "size_max"))),
-        ("entries", ok & F.coalesce(F.size(entries()) != setting(settings, "models_per_row"), F.lit(True))),
-        ("distinct", ok & F.coalesce(F.size(F.array_distinct(names)) != F.size(names), F.lit(False))),
+        ("entries", ok & F.coalesce(F.array_size(entries()) != setting(settings, "models_per_row"), F.lit(True))),
+        ("distinct", ok & F.coalesce(F.array_size(F.array_distinct(names)) != F.array_size(names), F.lit(False))),
         ("pool", ok & F.coalesce(pool_bad, F.lit(False))),
         ("duration", ok & F.coalesce(dur_bad, F.lit(False))),
         ("win_null", ok & stored_winner().isNull()),
@@ -287,7 +287,7 @@ def table_summary(staged: DataFrame, settings: dict[str, ProfileSettings], pool:
     )
     flags = parsed.select(
         "profile", "suite_id", "test_set_from", "type", "payload_ok",
-        F.when(F.col("payload_ok"), F.size(entries())).alias("n_entries"),
+        F.when(F.col("payload_ok"), F.array_size(entries())).alias("n_entries"),
         (~time_order_ok(settings)).alias("time_bad"),
         (~winner_ok(settings)).alias("winner_bad"),
         bounds_bad.alias("bounds_bad"),
@@ -323,7 +323,7 @@ def quarantine_reasons(settings: dict[str, ProfileSettings], allowed: Column) ->
         F.lit(False),
     )
     count_bad = F.coalesce(
-        (F.size(entries()) != setting(settings, "models_per_row")) | (F.size(F.array_distinct(names)) != F.size(names)),
+        (F.array_size(entries()) != setting(settings, "models_per_row")) | (F.array_size(F.array_distinct(names)) != F.array_size(names)),
         F.lit(True),
     )
     model_bad = F.exists(entries(), lambda e: ~F.coalesce(F.array_contains(allowed, e["model_name"]), F.lit(False)))

@@ -53,7 +53,7 @@ def flatten_payload(staged: DataFrame) -> DataFrame:
 
 def recompute_winners(staged: DataFrame) -> DataFrame:
     """Every row with a parsed, non-empty list: the rule's winner and whether the stored one agrees."""
-    parsed = with_payload(staged).where(F.col("payload_ok") & (F.size(entries()) > 0))
+    parsed = with_payload(staged).where(F.col("payload_ok") & (F.array_size(entries()) > 0))
     winner = rule_winner(entries())
     return parsed.select(
         "profile", "batch_id", "suite_id", "test_set_from", "type",
@@ -135,7 +135,7 @@ def head_to_head(challenge: DataFrame) -> DataFrame:
 
 
 def _top_two(challenge: DataFrame) -> DataFrame:
-    latest = latest_rows(challenge).where(F.size(entries()) >= 2)
+    latest = latest_rows(challenge).where(F.array_size(entries()) >= 2)
     ranked = ranked_entries(entries())
     return latest.select(
         "suite_id", "test_set_from", "type",
@@ -211,7 +211,7 @@ def model_daily_trend(staged: DataFrame) -> DataFrame:
 
 
 def _current_scores(current: DataFrame) -> DataFrame:
-    return latest_rows(current).where(F.size(entries()) > 0).select(
+    return latest_rows(current).where(F.array_size(entries()) > 0).select(
         "suite_id", "type", "test_set_from", stored_winner().alias("win_model"),
         first_entry()["avg"].alias("score"), F.unix_micros("test_set_from").alias("t_us"),
     )

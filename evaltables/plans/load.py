@@ -40,7 +40,7 @@ def resume_load(staged: DataFrame, profile: str, location: str, log_location: st
         base = max_id(spark, location)
     rows = with_new_ids(conform(pending), base).select(*[c.split()[0] for c in RESULTS_SCHEMA.split(", ")])
     (
-        rows.repartition("batch_id").write.mode("overwrite")
+        rows.repartitionByRange("batch_id", "suite_id", "test_set_from").write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic").partitionBy("batch_id").parquet(location)
     )
     # Record the commits only after the data is in place; a stop before this line reloads the

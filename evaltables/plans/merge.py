@@ -61,8 +61,9 @@ def merge_into(staged: DataFrame, location: str) -> DataFrame:
         combined = incoming
     # Materialise before overwriting: the new rows must not be read from files being replaced.
     merged = merge_keyed(combined).checkpoint(eager=True)
+    # Range partitioning spreads a busy date over several writers instead of one task per date.
     (
-        merged.repartition("window_date").write.mode("overwrite")
+        merged.repartitionByRange("window_date", "suite_id", "test_set_from").write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic").partitionBy("window_date").parquet(location)
     )
     return read_keyed(spark, location)
