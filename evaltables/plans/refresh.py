@@ -10,8 +10,16 @@ from pyspark.sql import functions as F
 from ..operators.checks import quarantine_flags
 from ..operators.profiles import ProfileSettings
 from ..sources.tables import PROFILES
-from .load import resume_load
-from .merge import keyed_view, merge_into
+from ..session import checkpoint_root
+from .load import committed_batches, resume_load
+from .merge import KEYED_SCHEMA, keyed_view, merge_into, read_keyed
+from .store import _exists
+
+
+def read_keyed_or_empty(spark, location: str):
+    if _exists(spark, location):
+        return read_keyed(spark, location)
+    return spark.createDataFrame([], KEYED_SCHEMA)
 
 
 @dataclass(frozen=True)
@@ -37,14 +45,24 @@ def daily_refresh(staged: DataFrame, settings: dict[str, ProfileSettings], pool:
                   where: RefreshLocations) -> DataFrame:
     """Runs the load, the upsert and the checks; returns one line of counts per profile.
 
+    Only batches not yet committed are processed. They are materialised first, upserted into the
+    keyed tables (an idempotent merge), and then loaded and committed; a stop anywhere in between
+    leaves them uncommitted, so the next run repeats the merge harmlessly and loads them once.
     Rerunning on the same input loads nothing new, leaves the keyed tables unchanged and rewrites
     the quarantine table with the same rows.
     """
+    spark = staged.sparkSession
+    checkpoint_root(spark)
+    done = committed_batches(spark, where.commits())
+    pending = staged.join(done, ["profile", "batch_id"], "left_anti").checkpoint(eager=True)
     keyed_parts = []
     for profile in PROFILES:
-        rows = staged.where(F.col("profile") == profile).drop("profile")
-        resume_load(rows, profile, where.loaded(profile), where.commits())
-        keyed_parts.append(keyed_view(merge_into(rows, where.keyed(profile)), profile))
+        rows = pending.where(F.col("profile") == profile).drop("profile")
+        keyed_at = where.keyed(profile)
+        if not rows.isEmpty():
+            merge_into(rows, keyed_at)
+            resume_load(rows, profile, where.loaded(profile), where.commits())
+        keyed_parts.append(keyed_view(read_keyed_or_empty(spark, keyed_at), profile))
     keyed = keyed_parts[0].unionByName(keyed_parts[1])
     flagged = quarantine_flags(keyed, settings, pool)
     flagged.where(F.size("reasons") > 0).select(

@@ -110,3 +110,22 @@ def test_generated_values_respect_their_ranges(spark):
     assert bad.count() == 0
     assert rows.where(F.size(F.array_distinct(F.transform("eval", lambda x: x["model_name"]))) != s.models_per_row).count() == 0
     assert rows.where(~F.col("test_set_size").between(s.size_min, s.size_max)).count() == 0
+
+
+def test_daily_refresh_is_incremental_and_idempotent(spark):
+    from evaltables import jobs
+    from evaltables.plans import refresh
+
+    i = jobs.Inputs(spark, data_dir("sf0.01"))
+    staged = i.staged()
+    batches = sorted(r[0] for r in staged.select("batch_id").distinct().collect())
+    early = staged.where(F.col("batch_id").isin(batches[: len(batches) // 2]))
+    where = refresh.RefreshLocations(tempfile.mkdtemp(prefix="refresh-"))
+    refresh.daily_refresh(early, i.settings(), i.pool(), where).collect()
+    full = sorted(refresh.daily_refresh(staged, i.settings(), i.pool(), where).collect())
+    again = sorted(refresh.daily_refresh(staged, i.settings(), i.pool(), where).collect())
+    fresh_where = refresh.RefreshLocations(tempfile.mkdtemp(prefix="refresh-"))
+    fresh = sorted(refresh.daily_refresh(staged, i.settings(), i.pool(), fresh_where).collect())
+    assert full == again == fresh
+    loaded = load.read_loaded(spark, where.loaded("current"))
+    assert loaded.count() == staged.where("profile = 'current'").dropDuplicates(STAGED_KEY).count()
