@@ -372,8 +372,8 @@ def daily_refresh(spark, folder):
 
 def _generated(spark, folder, profile: str):
     i = Inputs(spark, folder)
-    names = [r[0] for r in i.pool().select("model_name").collect()]
-    rows = generate.generate_results(i.suites(), i.settings()[profile], sorted(names), seed=42)
+    names = checks.pool_name_list(i.pool())
+    rows = generate.generate_results(i.suites(), i.settings()[profile], names, seed=42)
     store.append_results(generate.as_staged(rows), f"{_tables(spark, folder)}/generated_{profile}")
     return rows
 
@@ -423,6 +423,6 @@ def judge_answer_truth(spark, folder):
 
 def suite_clustering(spark, folder):
     i = Inputs(spark, folder)
-    models = sorted(r[0] for r in i.pool().select("model_name").collect())
+    models = checks.pool_name_list(i.pool())
     types = list(next(iter(i.settings().values())).task_types)
     return learning.suite_clustering(i.scores(), i.suites(), models, types)

@@ -253,16 +253,20 @@ def domain_rules(settings: dict[str, ProfileSettings], allowed: Column) -> Colum
 MAX_POOL = 100_000
 
 
+def pool_name_list(pool: DataFrame) -> list[str]:
+    """The allowed model names, sorted. The pool is a small catalogue (one row per model)."""
+    names = [r[0] for r in pool.select("model_name").limit(MAX_POOL + 1).collect()]
+    if len(names) > MAX_POOL:
+        raise ValueError(f"model_pool holds more than {MAX_POOL} names")
+    return sorted({n for n in names if n is not None})
+
+
 def pool_names(pool: DataFrame) -> Column:
     """The allowed model names as a literal array column.
 
-    The pool is a small catalogue (one row per model), read once; membership tests then run as a
-    plain expression on each row, with no join.
+    Read once; membership tests then run as a plain expression on each row, with no join.
     """
-    names = [r[0] for r in pool.select("model_name").limit(MAX_POOL + 1).collect()]
-    if len(names) > MAX_POOL:
-        raise ValueError(f"model_pool holds more than {MAX_POOL} names")
-    return F.array(*[F.lit(n) for n in sorted(set(names)) if n is not None]).cast("array<string>")
+    return F.array(*[F.lit(n) for n in pool_name_list(pool)]).cast("array<string>")
 
 
 def check_domains(staged: DataFrame, settings: dict[str, ProfileSettings], pool: DataFrame) -> DataFrame:
