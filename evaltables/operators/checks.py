@@ -191,16 +191,21 @@ def check_challenge_winner(challenge: DataFrame) -> DataFrame:
     )
 
 
-def entry_bounds_ok(e: Column, settings: dict[str, ProfileSettings]) -> Column:
+def entry_scores_ordered(e: Column, settings: dict[str, ProfileSettings]) -> Column:
+    """All four statistics present and ``score_min <= min <= avg <= max <= score_max``."""
     lo, hi = setting(settings, "score_min"), setting(settings, "score_max")
     ok = (
         e["min"].isNotNull() & e["avg"].isNotNull() & e["max"].isNotNull() & e["std"].isNotNull()
         & (lo <= e["min"]) & (e["min"] <= e["avg"]) & (e["avg"] <= e["max"]) & (e["max"] <= hi)
-        & (e["std"] >= 0)
     )
     return F.coalesce(ok, F.lit(False))
 
 
+def entry_bounds_ok(e: Column, settings: dict[str, ProfileSettings]) -> Column:
+    """The score-bounds check: ordered statistics on the scale and a non-negative spread."""
+    return entry_scores_ordered(e, settings) & F.coalesce(e["std"] >= 0, F.lit(False))
+
+
 def check_score_bounds(staged: DataFrame, settings: dict[str, ProfileSettings]) -> DataFrame:
     """Every payload entry outside ``score_min <= min <= avg <= max <= score_max`` or with std < 0."""
     parsed = with_payload(staged).where("payload_ok")
@@ -331,7 +336,7 @@ def quarantine_reasons(settings: dict[str, ProfileSettings], allowed: Column) ->
         F.lit(True),
     )
     model_bad = F.exists(entries(), lambda e: ~F.coalesce(F.array_contains(allowed, e["model_name"]), F.lit(False)))
-    scores_bad = F.exists(entries(), lambda e: ~entry_bounds_ok(e, settings))
+    scores_bad = F.exists(entries(), lambda e: ~entry_scores_ordered(e, settings))
     dur_bad = F.exists(
         entries(),
         lambda e: ~F.coalesce(

@@ -20,7 +20,7 @@ r AS (SELECT qi.*, CASE WHEN NOT ok THEN ['json'] ELSE list_filter([
                   OR len(list_distinct([x.model_name FOR x IN pl.eval])) + (CASE WHEN list_contains([x.model_name IS NULL FOR x IN pl.eval], true) THEN 1 ELSE 0 END) <> len(pl.eval) THEN 'entries' END,
         CASE WHEN len(list_filter(pl.eval, lambda x: x.model_name IS NULL OR NOT list_contains(pool, x.model_name))) > 0 THEN 'model' END,
         CASE WHEN len(list_filter(pl.eval, lambda x: NOT coalesce(x.min IS NOT NULL AND x.avg IS NOT NULL AND x.max IS NOT NULL AND x.std IS NOT NULL
-                  AND score_min <= x.min AND x.min <= x.avg AND x.avg <= x.max AND x.max <= score_max AND x.std >= 0, false))) > 0 THEN 'scores' END,
+                  AND score_min <= x.min AND x.min <= x.avg AND x.avg <= x.max AND x.max <= score_max, false))) > 0 THEN 'scores' END,
         CASE WHEN len(list_filter(pl.eval, lambda x: x.task_duration_sec IS NULL OR x.task_duration_sec < duration_min OR x.task_duration_sec > duration_max)) > 0 THEN 'duration' END,
         CASE WHEN pl.win_model IS DISTINCT FROM w.rule_winner THEN 'winner' END], lambda x: x IS NOT NULL) END AS reasons
       FROM qi LEFT JOIN w USING (rid)),
