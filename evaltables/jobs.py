@@ -69,54 +69,67 @@ class Inputs:
 
 
 def row_count(spark, folder):
+    """Rows per profile, all rows counted; a profile with an empty table reports 0."""
     return reports.row_count(Inputs(spark, folder).staged())
 
 
 def type_counts(spark, folder):
+    """Rows per profile and exact stored type value."""
     return reports.type_counts(Inputs(spark, folder).staged())
 
 
 def window_counts(spark, folder):
+    """Rows per profile, suite and window start, every window present reported."""
     return reports.window_counts(Inputs(spark, folder).staged())
 
 
 def distinct_windows(spark, folder):
+    """Exact number of distinct window starts per profile and suite."""
     return reports.distinct_windows(Inputs(spark, folder).staged())
 
 
 def size_stats(spark, folder):
+    """Mean, smallest and largest test-set size per profile and stored type."""
     return reports.size_stats(Inputs(spark, folder).staged())
 
 
 def daily_counts(spark, folder):
+    """Rows per profile and UTC date of the window start."""
     return reports.daily_counts(Inputs(spark, folder).staged())
 
 
 def window_type_listing(spark, folder):
+    """First ``n`` rows per profile by window start, type (code point order), suite and batch."""
     return reports.window_type_listing(Inputs(spark, folder).staged())
 
 
 def preview(spark, folder):
+    """Any ``n`` complete rows per profile. A plain limit per profile: no sort, no full scan."""
     return reports.preview(Inputs(spark, folder).staged())
 
 
 def time_gaps(spark, folder):
+    """Window length in hours and creation delay in minutes, fractional, for every row."""
     return reports.time_gaps(Inputs(spark, folder).staged())
 
 
 def window_hours(spark, folder):
+    """Window length in whole hours, truncated toward zero, for every row."""
     return reports.window_hours(Inputs(spark, folder).staged())
 
 
 def window_lookup(spark, folder):
+    """Every row whose window starts exactly at ``ts`` (UTC), ordered by profile, suite and type."""
     return reports.window_lookup(Inputs(spark, folder).staged())
 
 
 def duplicate_results(spark, folder):
+    """Result keys delivered more than once: rows, batches, distinct payload texts, creation span."""
     return reports.duplicate_results(Inputs(spark, folder).staged())
 
 
 def late_results(spark, folder):
+    """Rows created more than the profile's lag after their window closed, copies collapsed."""
     i = Inputs(spark, folder)
     return reports.late_results(i.staged(), i.settings())
 
@@ -125,49 +138,59 @@ def late_results(spark, folder):
 
 
 def check_row_count(spark, folder):
+    """Suites whose staged row count differs from windows x task types, per profile."""
     i = Inputs(spark, folder)
     return checks.check_row_count(i.staged(), i.suites(), i.settings())
 
 
 def check_type_balance(spark, folder):
+    """Per profile, suite and type value: rows differ from the expected one per window."""
     i = Inputs(spark, folder)
     return checks.check_type_balance(i.staged(), i.suites(), i.settings())
 
 
 def check_window_complete(spark, folder):
+    """Windows that miss a task type, repeat one, or hold an unknown type value."""
     i = Inputs(spark, folder)
     return checks.check_window_complete(i.staged(), i.settings())
 
 
 def check_cadence(spark, folder):
+    """Expected window starts that are missing, and present starts that are off the grid or range."""
     i = Inputs(spark, folder)
     return checks.check_cadence(i.staged(), i.suites(), i.settings())
 
 
 def check_time_order(spark, folder):
+    """Every staged row breaking the time order, width or creation lag, repeats included."""
     i = Inputs(spark, folder)
     return checks.check_time_order(i.staged(), i.settings())
 
 
 def check_current_winner(spark, folder):
+    """Current rows whose win_model is not exactly the single entry's name."""
     return checks.check_current_winner(Inputs(spark, folder).current())
 
 
 def check_challenge_winner(spark, folder):
+    """Challenge rows whose win_model is absent from the list or differs from the rule's pick."""
     return checks.check_challenge_winner(Inputs(spark, folder).challenge())
 
 
 def check_score_bounds(spark, folder):
+    """Every payload entry outside ``score_min <= min <= avg <= max <= score_max`` or with std < 0."""
     i = Inputs(spark, folder)
     return checks.check_score_bounds(i.staged(), i.settings())
 
 
 def check_domains(spark, folder):
+    """One row per staged row and broken domain rule."""
     i = Inputs(spark, folder)
     return checks.check_domains(i.staged(), i.settings(), i.pool())
 
 
 def table_summary(spark, folder):
+    """One line per profile: size, coverage, entry counts and violation totals, in one pass."""
     i = Inputs(spark, folder)
     return checks.table_summary(i.staged(), i.settings(), i.pool())
 
@@ -176,75 +199,93 @@ def table_summary(spark, folder):
 
 
 def flatten_payload(spark, folder):
+    """One row per payload entry, with the row's identity and stored winner."""
     return results.flatten_payload(Inputs(spark, folder).staged())
 
 
 def recompute_winners(spark, folder):
+    """Every row with a parsed, non-empty list: the rule's winner and whether the stored one agrees."""
     return results.recompute_winners(Inputs(spark, folder).staged())
 
 
 def model_win_counts(spark, folder):
+    """Wins per type and stored winner over the latest challenge results."""
     return results.model_win_counts(Inputs(spark, folder).challenge())
 
 
 def model_win_rate(spark, folder):
+    """Per model: latest challenge results it took part in, how many it won, and the rate."""
     return results.model_win_rate(Inputs(spark, folder).challenge())
 
 
 def head_to_head(spark, folder):
+    """Pairwise record: results shared by two models and how often each ranked ahead."""
     return results.head_to_head(Inputs(spark, folder).challenge())
 
 
 def runner_up_margin(spark, folder):
+    """Rule winner, runner-up and the gap between their averages, per latest challenge result."""
     return results.runner_up_margin(Inputs(spark, folder).challenge())
 
 
 def close_calls(spark, folder):
+    """Which level of the rule separated the first two ranked entries of each latest result."""
     return results.close_calls(Inputs(spark, folder).challenge())
 
 
 def winner_changes(spark, folder):
+    """Windows where a series' stored winner differs from its previous window's."""
     return results.winner_changes(Inputs(spark, folder).challenge())
 
 
 def winner_streaks(spark, folder):
+    """Maximal runs of consecutive windows won by one model, per series (gaps do not break runs)."""
     return results.winner_streaks(Inputs(spark, folder).challenge())
 
 
 def model_daily_trend(spark, folder):
+    """Daily mean ``avg`` per profile, type and model over every entry of the latest results."""
     return results.model_daily_trend(Inputs(spark, folder).staged())
 
 
 def rolling_model_avg(spark, folder):
+    """Trailing 24-hour mean score of the model in use, per suite and type, at every window."""
     return results.rolling_model_avg(Inputs(spark, folder).current())
 
 
 def in_use_model_history(spark, folder):
+    """Per suite and model in use: first and last window, distinct windows and result rows."""
     return results.in_use_model_history(Inputs(spark, folder).current())
 
 
 def model_switch_impact(spark, folder):
+    """For every change of the model in use in a (suite, type) series, mean scores before and after."""
     return results.model_switch_impact(Inputs(spark, folder).current())
 
 
 def type_leaderboard(spark, folder):
+    """Models ranked per type by mean ``avg`` over every entry of the latest challenge results."""
     return results.type_leaderboard(Inputs(spark, folder).challenge())
 
 
 def current_vs_challenge(spark, folder):
+    """Per latest challenge result: the models in use during its window and whether a challenger won."""
     return results.current_vs_challenge(Inputs(spark, folder).staged())
 
 
 def score_anomalies(spark, folder):
+    """Current results more than 3 deviations from the model's mean over the previous 7 days."""
     return results.score_anomalies(Inputs(spark, folder).current())
 
 
 def owner_summary(spark, folder):
+    """Per owner: suites, staged rows of each profile and rows with a bad payload."""
     i = Inputs(spark, folder)
     return results.owner_summary(i.suites(), i.staged())
 
 
 def suite_activity(spark, folder):
+    """Per suite: span of delivered windows, staged rows per profile, distinct and late judge scores."""
     i = Inputs(spark, folder)
     return results.suite_activity(i.suites(), i.staged(), i.scores())
 
@@ -253,60 +294,74 @@ def suite_activity(spark, folder):
 
 
 def dedupe_scores(spark, folder):
+    """Writes the judge scores with re-delivered copies removed and returns the written table."""
     return plans.write_and_read(scores.dedupe_scores(Inputs(spark, folder).scores()), "clean_scores")
 
 
 def invalid_scores(spark, folder):
+    """Writes every distinct score breaking a rule, with its reasons, to a quarantine table and returns it."""
     i = Inputs(spark, folder)
     bad = scores.invalid_scores(i.scores(), i.settings(), checks.pool_names(i.pool()))
     return plans.write_and_read(bad, "score_quarantine")
 
 
 def score_distribution(spark, folder):
+    """Histogram: distinct scores per model, type and non-null score value."""
     return scores.score_distribution(Inputs(spark, folder).scores())
 
 
 def model_score_summary(spark, folder):
+    """Count, exact mean, sample spread, extremes and mean duration per model and type."""
     return scores.model_score_summary(Inputs(spark, folder).scores())
 
 
 def judge_agreement(spark, folder):
+    """Per pair of judges: shared cells, exact agreements and mean absolute difference."""
     return scores.judge_agreement(Inputs(spark, folder).scores())
 
 
 def judge_bias(spark, folder):
+    """Per judge and model: mean of (judge's cell value - mean of the other judges' values)."""
     return scores.judge_bias(Inputs(spark, folder).scores())
 
 
 def hardest_items(spark, folder):
+    """Per suite, the ``top`` items with the lowest mean score among items with enough scores."""
     return scores.hardest_items(Inputs(spark, folder).scores())
 
 
 def late_scores(spark, folder):
+    """Per suite and UTC day of scoring: scores, late arrivals and the worst delay in hours."""
     return scores.late_scores(Inputs(spark, folder).scores())
 
 
 def duration_percentiles(spark, folder):
+    """Approximate p50, p90 and p99 task duration per model, plus the exact count."""
     return scores.duration_percentiles(Inputs(spark, folder).scores())
 
 
 def approx_distinct_items(spark, folder):
+    """Approximate distinct items per suite and model with mergeable HLL sketches."""
     return scores.approx_distinct_items(Inputs(spark, folder).scores())
 
 
 def sample_scores_for_audit(spark, folder):
+    """A repeatable Bernoulli sample of distinct scores: the choice depends only on seed and score_id."""
     return scores.sample_scores_for_audit(Inputs(spark, folder).scores())
 
 
 def score_rollup(spark, folder):
+    """Hourly ('current') and six-hourly ('challenge') statistics per suite, type and model."""
     return rollup.score_rollup(Inputs(spark, folder).scores())
 
 
 def windowed_winners(spark, folder):
+    """The winning model of each six-hour window, suite and type, judged from raw scores."""
     return rollup.windowed_winners(Inputs(spark, folder).scores())
 
 
 def challenge_results_from_scores(spark, folder):
+    """Challenge result rows (payload and rule winner) built from raw judge scores."""
     i = Inputs(spark, folder)
     s = i.settings()["challenge"]
     return rollup.challenge_results_from_scores(i.scores(), s.eval_model, s.lag_minutes)
@@ -322,24 +377,28 @@ def _tables(spark, folder: str) -> str:
 
 
 def load_current_results(spark, folder):
+    """Appends every staged current row to the current results table; returns the appended rows."""
     i = Inputs(spark, folder)
     _, appended = load.load_results(i.current(), f"{_tables(spark, folder)}/current_results")
     return appended
 
 
 def load_challenge_results(spark, folder):
+    """Appends every staged challenge row to the challenge results table; returns the appended rows."""
     i = Inputs(spark, folder)
     _, appended = load.load_results(i.challenge(), f"{_tables(spark, folder)}/challenge_results")
     return appended
 
 
 def resume_result_load(spark, folder):
+    """Restartable load of both profiles' batches, each committed once; returns the loaded content."""
     i = Inputs(spark, folder)
     root = f"{_tables(spark, folder)}/resumable"
     parts = []
     for profile in PROFILES:
         location = f"{root}/{profile}"
-        load.resume_load(i.staged().where(F.col("profile") == profile).drop("profile"), profile, location, f"{root}/_commits")
+        rows = i.staged().where(F.col("profile") == profile).drop("profile")
+        load.resume_load(rows, profile, location, f"{root}/_commits")
         parts.append(load.read_loaded(spark, location).select(F.lit(profile).alias("profile"), "*"))
     out = parts[0].unionByName(parts[1])
     return out.select(
@@ -349,6 +408,7 @@ def resume_result_load(spark, folder):
 
 
 def merge_results(spark, folder):
+    """Upserts both profiles' staged rows into keyed tables (latest batch wins); returns them."""
     i = Inputs(spark, folder)
     root = f"{_tables(spark, folder)}/keyed"
     parts = []
@@ -359,6 +419,7 @@ def merge_results(spark, folder):
 
 
 def quarantine_bad_results(spark, folder):
+    """Loads passing staged rows and returns the failing ones with the rules they break."""
     i = Inputs(spark, folder)
     root = fresh_location(spark, "validated")
     targets = {p: f"{root}/{p}_results" for p in PROFILES}
@@ -366,8 +427,10 @@ def quarantine_bad_results(spark, folder):
 
 
 def daily_refresh(spark, folder):
+    """Loads new batches once, upserts them, checks the merged rows; one line of counts per profile."""
     i = Inputs(spark, folder)
-    return refresh.daily_refresh(i.staged(), i.settings(), i.pool(), refresh.RefreshLocations(f"{_tables(spark, folder)}/refresh"))
+    where = refresh.RefreshLocations(f"{_tables(spark, folder)}/refresh")
+    return refresh.daily_refresh(i.staged(), i.settings(), i.pool(), where)
 
 
 def _generated(spark, folder, profile: str):
@@ -379,10 +442,12 @@ def _generated(spark, folder, profile: str):
 
 
 def generate_current_table(spark, folder):
+    """Writes and returns a repeatable sample current-profile table (seed 42)."""
     return generate.current_view(_generated(spark, folder, "current"))
 
 
 def generate_challenge_table(spark, folder):
+    """Writes and returns a repeatable sample challenge table with rule winners (seed 42)."""
     return generate.challenge_view(_generated(spark, folder, "challenge"))
 
 
@@ -390,38 +455,46 @@ def generate_challenge_table(spark, folder):
 
 
 def elo_ratings(spark, folder):
+    """Final Elo rating, results taken part in and pairs won, per model."""
     return ratings.elo_ratings(Inputs(spark, folder).challenge())
 
 
 def bradley_terry_strengths(spark, folder):
+    """Bradley-Terry strengths of the models in the largest strongly connected comparison set."""
     return ratings.bradley_terry_strengths(Inputs(spark, folder).challenge())
 
 
 def score_model_regression(spark, folder):
+    """Effects of model, judge and task type on raw scores from an additive least-squares fit."""
     i = Inputs(spark, folder)
     types = list(next(iter(i.settings().values())).task_types)
     return learning.score_model_regression(i.scores(), checks.pool_names(i.pool()), types)
 
 
 def duration_model(spark, folder):
+    """Predicts each held-out score's duration by its model's training median."""
     return learning.duration_model(Inputs(spark, folder).scores())
 
 
 def winner_forecast(spark, folder):
+    """Forecasts each held-out challenge window's winner from the series' earlier winners."""
     return learning.winner_forecast(Inputs(spark, folder).challenge())
 
 
 def judge_reliability_em(spark, folder):
+    """Each judge's estimated confusion between true and given scores (Dawid-Skene EM)."""
     confusion, _ = learning.judge_reliability(Inputs(spark, folder).scores())
     return confusion
 
 
 def judge_answer_truth(spark, folder):
+    """Each answer's posterior over true scores and its most likely score (Dawid-Skene EM)."""
     _, answers = learning.judge_reliability(Inputs(spark, folder).scores())
     return answers
 
 
 def suite_clustering(spark, folder):
+    """Suites grouped by how their models score across task types (k-means)."""
     i = Inputs(spark, folder)
     models = checks.pool_name_list(i.pool())
     types = list(next(iter(i.settings().values())).task_types)
