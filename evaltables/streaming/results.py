@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from ..plans.merge import keyed_view, merge_into, read_keyed
+from ..plans.merge import keyed_view, merge_into
+from ..plans.refresh import read_keyed_or_empty
 from ..sources.tables import PROFILES, STAGED_SCHEMA
 
 
@@ -41,5 +42,5 @@ def ingest_results_stream(staged: DataFrame, keyed_root: str, checkpoint: str) -
 
 
 def read_keyed_tables(spark: SparkSession, keyed_root: str) -> DataFrame:
-    parts = [keyed_view(read_keyed(spark, f"{keyed_root}/{p}"), p) for p in PROFILES]
+    parts = [keyed_view(read_keyed_or_empty(spark, f"{keyed_root}/{p}"), p) for p in PROFILES]
     return parts[0].unionByName(parts[1])

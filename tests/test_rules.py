@@ -66,3 +66,13 @@ def test_rounding_ties_round_up(spark):
     # 2.675 exactly: 107 / 40. Half up gives 2.68 even though the double 2.675 lies below it.
     row = spark.createDataFrame([(40, 107)], "n long, s long").select(mean_half_up_2(F.col("n"), F.col("s"))).first()[0]
     assert row == 2.68
+
+
+def test_strict_parse_fails_on_malformed_text(spark):
+    from evaltables.functions.payload import with_payload
+
+    # A trailing comma, as some deliveries carry (made up for the test).
+    df = spark.createDataFrame([('{"win_model": "a", "eval": [{"model_name": "a"},]}',)], "eval_json string")
+    assert with_payload(df).first()["payload_ok"] is False
+    with pytest.raises(Exception):
+        with_payload(df, strict=True).collect()
