@@ -23,7 +23,7 @@ def parse_variant(text: Column | str, strict: bool = False) -> Column:
     """JSON text to a variant value.
 
     Lenient (default): null when the text is null or not valid JSON. Strict: invalid text fails the
-    job, for pipelines that must stop on a malformed delivery rather than load it as bad.
+    job, for loads that must stop on a malformed delivery rather than load it as bad.
     """
     col = F.col(text) if isinstance(text, str) else text
     return F.parse_json(col) if strict else F.try_parse_json(col)

@@ -302,19 +302,28 @@ def table_summary(staged: DataFrame, settings: dict[str, ProfileSettings], pool:
         bounds_bad.alias("bounds_bad"),
         (F.size(domain_rules(settings, allowed)) > 0).alias("domain_bad"),
     )
-    return flags.groupBy("profile").agg(
+    # Totals per (profile, suite, window, type) first: the exact distinct counts then run over
+    # distinct keys instead of every staged row.
+    per_key = flags.groupBy("profile", "suite_id", "test_set_from", "type").agg(
         F.count(F.lit(1)).alias("rows"),
-        F.count_distinct("suite_id").alias("suites"),
-        F.count_distinct("suite_id", "test_set_from").alias("windows"),
-        F.count_distinct("type").alias("types"),
-        F.min("n_entries").cast("int").alias("min_entries"),
-        F.max("n_entries").cast("int").alias("max_entries"),
+        F.min("n_entries").alias("min_entries"),
+        F.max("n_entries").alias("max_entries"),
         F.count_if(~F.col("payload_ok")).alias("bad_json"),
         F.count_if("time_bad").alias("time_violations"),
         F.count_if("winner_bad").alias("winner_violations"),
         F.count_if("bounds_bad").alias("bound_violations"),
         F.count_if("domain_bad").alias("domain_violations"),
     )
+    totals = ["rows", "bad_json", "time_violations", "winner_violations", "bound_violations", "domain_violations"]
+    return per_key.groupBy("profile").agg(
+        F.sum("rows").cast("long").alias("rows"),
+        F.count_distinct("suite_id").alias("suites"),
+        F.count_distinct("suite_id", "test_set_from").alias("windows"),
+        F.count_distinct("type").alias("types"),
+        F.min("min_entries").cast("int").alias("min_entries"),
+        F.max("max_entries").cast("int").alias("max_entries"),
+        *[F.sum(c).cast("long").alias(c) for c in totals[1:]],
+    ).select("profile", "rows", "suites", "windows", "types", "min_entries", "max_entries", *totals[1:])
 
 
 def quarantine_reasons(settings: dict[str, ProfileSettings], allowed: Column) -> Column:
