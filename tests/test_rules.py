@@ -44,11 +44,13 @@ def _half_up(q: Fraction) -> float:
     return math.floor(q * 100 + Fraction(1, 2)) / 100
 
 
-@pytest.mark.parametrize("scores", [[1], [2, 3], [1, 2, 2], [5, 5, 5, 4], [1, 5] * 7, [3, 4, 4, 4, 5, 1, 2, 2]])
-def test_rounding_is_exact_half_up(spark, scores):
+@pytest.mark.parametrize("long_safe", [2_000_000, 0])
+@pytest.mark.parametrize("scores", [[1], [2, 3], [1, 2, 2], [5, 5, 5, 4], [1, 5] * 7, [3, 4, 4, 4, 5, 1, 2, 2], [1] * 63 + [3]])
+def test_rounding_is_exact_half_up(spark, scores, long_safe):
     n, s, ss = len(scores), sum(scores), sum(x * x for x in scores)
     row = spark.createDataFrame([(n, s, ss)], "n long, s long, ss long").select(
-        mean_half_up_2(F.col("n"), F.col("s")).alias("avg"), std_half_up_2(F.col("n"), F.col("s"), F.col("ss")).alias("std")
+        mean_half_up_2(F.col("n"), F.col("s")).alias("avg"),
+        std_half_up_2(F.col("n"), F.col("s"), F.col("ss"), long_safe).alias("std"),
     ).first()
     assert row["avg"] == _half_up(Fraction(s, n))
     if n == 1:
