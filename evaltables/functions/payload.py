@@ -55,11 +55,6 @@ def stored_winner(payload: str = "payload") -> Column:
     return F.col(payload)["win_model"]
 
 
-def entry_count(payload: str = "payload") -> Column:
-    """Length of the eval list; null when the list is absent."""
-    return F.array_size(entries(payload)).cast("int")
-
-
 def first_entry(payload: str = "payload") -> Column:
     """First entry of the list; null when the list is absent or empty (no out-of-range error)."""
     return F.get(entries(payload), 0)

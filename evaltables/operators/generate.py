@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ..functions.payload import EVAL_DDL
+from ..functions.payload import EVAL_DDL, to_payload_json
 from ..functions.ranking import rule_winner
 from ..functions.timegrid import MICROS_PER_MINUTE, add_minutes
 from .profiles import ProfileSettings
@@ -82,7 +82,7 @@ def generate_results(suites: DataFrame, s: ProfileSettings, pool_names: list[str
 
 def as_staged(generated: DataFrame) -> DataFrame:
     """Generated rows in the staged shape (payload as JSON text, no batch id)."""
-    payload = F.to_json(F.struct("win_model", "eval"))
+    payload = to_payload_json(F.col("win_model"), F.col("eval"))
     return generated.select(
         F.lit(None).cast("long").alias("batch_id"), "suite_id", "type", "eval_model", "test_set_from",
         "test_set_to", "test_set_size", payload.alias("eval_json"), "created_at",

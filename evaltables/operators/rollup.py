@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ..functions.payload import EVAL_DDL
+from ..functions.payload import EVAL_DDL, to_payload_json
 from ..functions.ranking import rule_winner
 from ..functions.rounding import mean_half_up_2, std_half_up_2
 from ..functions.timegrid import add_minutes, grid_start
@@ -108,7 +108,7 @@ def challenge_results_from_scores(scores: DataFrame, eval_model: str, lag_minute
 
 def as_staged_rows(results: DataFrame, batch_id: int) -> DataFrame:
     """Serializes built result rows into the staged row shape, payload as JSON text."""
-    payload = F.to_json(F.struct(F.col("win_model"), F.col("eval")))
+    payload = to_payload_json(F.col("win_model"), F.col("eval"))
     return results.select(
         F.lit(batch_id).cast("long").alias("batch_id"), "suite_id", "type", "eval_model", "test_set_from",
         "test_set_to", "test_set_size", payload.alias("eval_json"), "created_at",
