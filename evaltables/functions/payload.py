@@ -34,17 +34,45 @@ def typed_payload(variant: Column | str) -> Column:
     return F.try_variant_get(F.col(variant) if isinstance(variant, str) else variant, "$", PAYLOAD_DDL)
 
 
+# Name of the field that receives text the typed JSON reader could not read.
+UNREADABLE_FIELD = "unreadable_text"
+_READER_DDL = f"struct<win_model:string,eval:{EVAL_DDL},{UNREADABLE_FIELD}:string>"
+
+
 def with_payload(df: DataFrame, text: str = "eval_json", keep_variant: bool = False, strict: bool = False) -> DataFrame:
     """Adds ``payload_ok`` (the text parses as JSON) and ``payload`` (typed struct, null if not).
 
-    The parse runs once; the variant column is reused by both derived columns. With ``strict``,
-    malformed text fails the job instead of giving ``payload_ok`` false.
+    The typed JSON reader parses and types the text in one pass. Text it cannot read as the
+    payload shape (malformed JSON, or valid JSON of another shape) is checked again with the
+    variant parser, so ``payload_ok`` means exactly "parses as JSON" and such rows get whatever
+    fields the variant cast can type; for ordinary rows the text is parsed once.
+
+    Both values are produced by generators (``explode_outer`` over a one-element array), which
+    materialises them once per row: later filters and projections that use the payload read the
+    column instead of re-parsing, since Spark neither pushes filters below a generator nor inlines
+    its output.
+
+    With ``strict``, malformed text fails the job instead of giving ``payload_ok`` false.
     """
-    out = df.withColumn("payload_variant", parse_variant(text, strict))
-    out = out.withColumn("payload_ok", F.col("payload_variant").isNotNull()).withColumn(
-        "payload", typed_payload("payload_variant")
+    if strict or keep_variant:
+        out = df.withColumn("payload_variant", parse_variant(text, strict))
+        out = out.withColumn("payload_ok", F.col("payload_variant").isNotNull()).withColumn(
+            "payload", typed_payload("payload_variant")
+        )
+        return out if keep_variant else out.drop("payload_variant")
+    raw = F.from_json(F.col(text), _READER_DDL, {"columnNameOfCorruptRecord": UNREADABLE_FIELD})
+    out = df.select("*", F.explode_outer(F.array(raw)).alias("payload_read"))
+    unread = F.col(f"payload_read.{UNREADABLE_FIELD}").isNotNull()
+    ok = F.col(text).isNotNull() & (~unread | parse_variant(text).isNotNull())
+    typed = F.when(~unread, F.struct(F.col("payload_read.win_model").alias("win_model"),
+                                      F.col("payload_read.eval").alias("eval")))
+    typed = typed.otherwise(typed_payload(parse_variant(text)))
+    checked = F.struct(ok.alias("ok"), F.when(ok, typed).cast(PAYLOAD_DDL).alias("payload"))
+    out = out.select("*", F.explode_outer(F.array(checked)).alias("payload_checked")).drop("payload_read")
+    return out.select(
+        *[c for c in out.columns if c != "payload_checked"],
+        F.col("payload_checked.ok").alias("payload_ok"), F.col("payload_checked.payload").alias("payload"),
     )
-    return out if keep_variant else out.drop("payload_variant")
 
 
 def entries(payload: str = "payload") -> Column:
