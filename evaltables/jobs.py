@@ -364,7 +364,11 @@ def challenge_results_from_scores(spark, folder):
     """Challenge result rows (payload and rule winner) built from raw judge scores."""
     i = Inputs(spark, folder)
     s = i.settings()["challenge"]
-    return rollup.challenge_results_from_scores(i.scores(), s.eval_model, s.lag_minutes)
+    built = rollup.challenge_results_from_scores(i.scores(), s.eval_model, s.lag_minutes)
+    # Written in the staged row shape (payload as JSON text), ready to append; returned as read back.
+    location = fresh_location(spark, "challenge_results_from_scores")
+    rollup.as_staged_rows(built, batch_id=0).write.parquet(location)
+    return rollup.results_from_staged(read_staged(spark, location))
 
 
 # --- loads, merges, quarantine and generated tables ---------------------------------------------
