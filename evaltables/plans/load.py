@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ..session import checkpoint_root
 from .store import RESULTS_SCHEMA, _exists, append_results, conform, max_id, with_new_ids
 
 COMMIT_SCHEMA = "profile string, batch_id bigint"
@@ -29,24 +30,41 @@ def committed_batches(spark: SparkSession, log_location: str) -> DataFrame:
     return spark.read.schema(COMMIT_SCHEMA).parquet(log_location)
 
 
-def resume_load(staged: DataFrame, profile: str, location: str, log_location: str) -> None:
-    """Loads the batches of one profile that are not yet committed."""
-    spark = staged.sparkSession
-    done = committed_batches(spark, log_location).where(F.col("profile") == profile).select("batch_id")
-    pending = staged.join(done, "batch_id", "left_anti").dropDuplicates(BATCH_KEY)
-    if not _exists(spark, location):
-        base = 0
-    else:
-        base = max_id(spark, location)
+def pending_rows(staged: DataFrame, profile: str, log_location: str) -> DataFrame:
+    """Staged rows of batches not yet committed for ``profile``, one row per delivered row key."""
+    done = committed_batches(staged.sparkSession, log_location).where(F.col("profile") == profile).select("batch_id")
+    return staged.join(done, "batch_id", "left_anti").dropDuplicates(BATCH_KEY)
+
+
+def write_batches(pending: DataFrame, location: str) -> None:
+    """Writes each pending batch into its own partition folder, replacing any earlier attempt."""
+    spark = pending.sparkSession
+    base = max_id(spark, location) if _exists(spark, location) else 0
     rows = with_new_ids(conform(pending), base).select(*[c.split()[0] for c in RESULTS_SCHEMA.split(", ")])
     (
         rows.repartitionByRange("batch_id", "suite_id", "test_set_from").write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic").partitionBy("batch_id").parquet(location)
     )
-    # Record the commits only after the data is in place; a stop before this line reloads the
-    # same batches into the same folders on the next run.
+
+
+def record_commits(pending: DataFrame, profile: str, log_location: str) -> None:
     pending.select(F.lit(profile).alias("profile"), "batch_id").distinct().write.mode("append").parquet(log_location)
 
 
+def resume_load(staged: DataFrame, profile: str, location: str, log_location: str) -> None:
+    """Loads the batches of one profile that are not yet committed.
+
+    The pending set is materialised first so that writing the commits cannot change it. Commits
+    are recorded only after the data is in place; a stop before that reloads the same batches into
+    the same folders on the next run, replacing the partial attempt.
+    """
+    checkpoint_root(staged.sparkSession)
+    pending = pending_rows(staged, profile, log_location).checkpoint(eager=True)
+    if pending.isEmpty():
+        return
+    write_batches(pending, location)
+    record_commits(pending, profile, log_location)
+
+
 def read_loaded(spark: SparkSession, location: str) -> DataFrame:
     return spark.read.schema(RESULTS_SCHEMA).parquet(location)

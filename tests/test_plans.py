@@ -129,3 +129,20 @@ def test_daily_refresh_is_incremental_and_idempotent(spark):
     assert full == again == fresh
     loaded = load.read_loaded(spark, where.loaded("current"))
     assert loaded.count() == staged.where("profile = 'current'").dropDuplicates(STAGED_KEY).count()
+
+
+def test_resume_after_a_stop_between_data_and_commit(spark):
+    root = tempfile.mkdtemp(prefix="resume-stop-")
+    rows = _current(spark)
+    batches = sorted(r[0] for r in rows.select("batch_id").distinct().collect())
+    first = rows.where(F.col("batch_id").isin(batches[:5]))
+    load.resume_load(first, "current", f"{root}/t", f"{root}/log")
+    # A run that wrote the next batches' data but stopped before recording their commits.
+    partial = load.pending_rows(rows.where(F.col("batch_id").isin(batches[:10])), "current", f"{root}/log")
+    load.write_batches(partial, f"{root}/t")
+    load.resume_load(rows, "current", f"{root}/t", f"{root}/log")
+    table = load.read_loaded(spark, f"{root}/t")
+    assert table.count() == rows.dropDuplicates(STAGED_KEY).count()
+    assert table.select("id").distinct().count() == table.count()
+    log = load.committed_batches(spark, f"{root}/log")
+    assert sorted(r[0] for r in log.select("batch_id").distinct().collect()) == batches
