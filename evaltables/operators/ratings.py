@@ -67,10 +67,11 @@ def elo_ratings(challenge: DataFrame, partitions: int | None = None) -> DataFram
         start = dict(ratings)
         ratings = sc.runJob(rdd, lambda it, start=start: [fold(it, dict(start))], [pid])[0]
     final = spark.createDataFrame(sorted(ratings.items()), "model_name string, rating double")
-    appearances = ordered.select(F.explode("ranked").alias("model_name")).groupBy("model_name").agg(
+    # Counts come from the checkpointed ranking, not from re-parsing the payloads.
+    appearances = ranged.select(F.explode("ranked").alias("model_name")).groupBy("model_name").agg(
         F.count(F.lit(1)).alias("rows")
     )
-    wins = explode_pairs(ordered, "ranked", []).groupBy(F.col("winner").alias("model_name")).agg(
+    wins = explode_pairs(ranged, "ranked", []).groupBy(F.col("winner").alias("model_name")).agg(
         F.count(F.lit(1)).alias("pairs_won")
     )
     return final.join(appearances, "model_name", "left").join(wins, "model_name", "left").select(
