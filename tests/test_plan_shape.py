@@ -73,3 +73,15 @@ def test_results_table_scan_skips_by_type(spark, tmp_path):
     store.append_results(read_staged(spark, TableFolder(data_dir("sf0.01")).staged("current")), location)
     plan = _plan(store.read_results(spark, location).where(F.col("type") == "MATCH").select("id"))
     assert "PushedFilters: [IsNotNull(type), EqualTo(type,MATCH)]" in plan
+
+
+@pytest.mark.parametrize("name", ["model_win_counts", "window_type_listing", "hardest_items"])
+def test_top_k_runs_a_partial_group_limit_before_the_shuffle(spark, sf001, name):
+    plan = _plan(getattr(jobs, name)(spark, sf001))
+    assert "WindowGroupLimit" in plan and ", Partial" in plan
+
+
+@pytest.mark.parametrize("name", ["score_rollup", "model_score_summary", "duration_percentiles", "approx_distinct_items"])
+def test_score_aggregates_combine_map_side(spark, sf001, name):
+    plan = _plan(getattr(jobs, name)(spark, sf001))
+    assert re.search(r"(Hash|ObjectHash|Sort)Aggregate\(keys=\[[^\]]*\], functions=\[partial_", plan)
