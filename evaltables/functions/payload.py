@@ -39,7 +39,7 @@ UNREADABLE_FIELD = "unreadable_text"
 _READER_DDL = f"struct<win_model:string,eval:{EVAL_DDL},{UNREADABLE_FIELD}:string>"
 
 
-def with_payload(df: DataFrame, text: str = "eval_json", keep_variant: bool = False, strict: bool = False) -> DataFrame:
+def parse_payload(df: DataFrame, text: str = "eval_json", keep_variant: bool = False, strict: bool = False) -> DataFrame:
     """Adds ``payload_ok`` (the text parses as JSON) and ``payload`` (typed struct, null if not).
 
     The typed JSON reader parses and types the text in one pass. Text it cannot read as the
@@ -88,6 +88,6 @@ def first_entry(payload: str = "payload") -> Column:
     return F.get(entries(payload), 0)
 
 
-def to_payload_json(win_model: Column, eval_list: Column) -> Column:
+def build_payload(win_model: Column, eval_list: Column) -> Column:
     """Serializes a payload struct back to the staged JSON text shape."""
     return F.to_json(F.struct(win_model.alias("win_model"), eval_list.alias("eval")))

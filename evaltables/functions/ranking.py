@@ -39,6 +39,6 @@ def winner_entry(eval_list: Column) -> Column:
     return F.array_min(F.transform(eval_list, rank_key))
 
 
-def rule_winner(eval_list: Column) -> Column:
+def select_winner(eval_list: Column) -> Column:
     """Model name of the entry ranked first; null when the list is null or empty."""
     return winner_entry(eval_list)["entry"]["model_name"]

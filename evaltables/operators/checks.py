@@ -10,8 +10,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ..functions.payload import entries, first_entry, stored_winner, with_payload
-from ..functions.ranking import rule_winner
+from ..functions.payload import entries, first_entry, stored_winner, parse_payload
+from ..functions.ranking import select_winner
 from ..functions.timegrid import MICROS_PER_MINUTE, add_minutes
 from .profiles import ProfileSettings, setting
 
@@ -168,14 +168,14 @@ def challenge_winner_ok() -> Column:
         F.col("payload_ok")
         & stored_winner().isNotNull()
         & F.array_contains(names, stored_winner())
-        & (stored_winner() == rule_winner(entries()))
+        & (stored_winner() == select_winner(entries()))
     )
     return F.coalesce(ok, F.lit(False))
 
 
 def check_current_winner(current: DataFrame) -> DataFrame:
     """Current rows whose win_model is not exactly the single entry's name."""
-    parsed = with_payload(current)
+    parsed = parse_payload(current)
     return parsed.where(~current_winner_ok()).select(
         "batch_id", "suite_id", "type", "test_set_from",
         stored_winner().alias("win_model"), first_entry()["model_name"].alias("first_model"),
@@ -184,10 +184,10 @@ def check_current_winner(current: DataFrame) -> DataFrame:
 
 def check_challenge_winner(challenge: DataFrame) -> DataFrame:
     """Challenge rows whose win_model is absent from the list or differs from the rule's pick."""
-    parsed = with_payload(challenge)
+    parsed = parse_payload(challenge)
     return parsed.where(~challenge_winner_ok()).select(
         "batch_id", "suite_id", "type", "test_set_from",
-        stored_winner().alias("win_model"), rule_winner(entries()).alias("rule_winner"),
+        stored_winner().alias("win_model"), select_winner(entries()).alias("rule_winner"),
     )
 
 
@@ -208,7 +208,7 @@ def entry_bounds_ok(e: Column, settings: dict[str, ProfileSettings]) -> Column:
 
 def check_score_bounds(staged: DataFrame, settings: dict[str, ProfileSettings]) -> DataFrame:
     """Every payload entry outside ``score_min <= min <= avg <= max <= score_max`` or with std < 0."""
-    parsed = with_payload(staged).where("payload_ok")
+    parsed = parse_payload(staged).where("payload_ok")
     # The outer form keeps Spark from inferring a non-empty filter that would parse the JSON again.
     flat = parsed.select(
         "profile", "batch_id", "suite_id", "type", "test_set_from",
@@ -276,7 +276,7 @@ def pool_names(pool: DataFrame) -> Column:
 
 def check_domains(staged: DataFrame, settings: dict[str, ProfileSettings], pool: DataFrame) -> DataFrame:
     """One row per staged row and broken domain rule."""
-    parsed = with_payload(staged)
+    parsed = parse_payload(staged)
     return parsed.select(
         *ROW_ID, F.explode_outer(domain_rules(settings, pool_names(pool))).alias("rule")
     ).where(F.col("rule").isNotNull()).select("profile", "batch_id", "suite_id", "type", "test_set_from", "rule")
@@ -289,7 +289,7 @@ def winner_ok(settings: dict[str, ProfileSettings]) -> Column:
 
 def table_summary(staged: DataFrame, settings: dict[str, ProfileSettings], pool: DataFrame) -> DataFrame:
     """One line per profile: size, coverage, entry counts and violation totals, in one pass."""
-    parsed = with_payload(staged)
+    parsed = parse_payload(staged)
     allowed = pool_names(pool)
     bounds_bad = F.coalesce(
         F.col("payload_ok") & F.exists(entries(), lambda e: ~entry_bounds_ok(e, settings)), F.lit(False)
@@ -353,7 +353,7 @@ def quarantine_reasons(settings: dict[str, ProfileSettings], allowed: Column) ->
             F.lit(False),
         ),
     )
-    winner_bad = ~stored_winner().eqNullSafe(rule_winner(entries()))
+    winner_bad = ~stored_winner().eqNullSafe(select_winner(entries()))
     later = [
         ("type", ~F.coalesce(F.array_contains(types, F.col("type")), F.lit(False))),
         ("eval_model", ~F.coalesce(F.col("eval_model") == setting(settings, "eval_model"), F.lit(False))),
@@ -373,4 +373,4 @@ def quarantine_reasons(settings: dict[str, ProfileSettings], allowed: Column) ->
 
 def quarantine_flags(staged: DataFrame, settings: dict[str, ProfileSettings], pool: DataFrame) -> DataFrame:
     """Staged rows with a ``reasons`` array (empty for rows that pass every rule)."""
-    return with_payload(staged).withColumn("reasons", quarantine_reasons(settings, pool_names(pool)))
+    return parse_payload(staged).withColumn("reasons", quarantine_reasons(settings, pool_names(pool)))

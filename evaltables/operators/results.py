@@ -12,8 +12,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ..functions.payload import entries, first_entry, stored_winner, with_payload
-from ..functions.ranking import ranked_entries, rule_winner
+from ..functions.payload import entries, first_entry, stored_winner, parse_payload
+from ..functions.ranking import ranked_entries, select_winner
 from ..functions.timegrid import GRID_ORIGIN, MICROS_PER_HOUR, origin_micros
 from .reports import utc_date
 
@@ -31,7 +31,7 @@ def latest_rows(staged: DataFrame, parsed_only: bool = True) -> DataFrame:
     """
     key = [c for c in RESULT_KEY if c in staged.columns]
     w = Window.partitionBy(*key).orderBy(F.col("batch_id").desc())
-    parsed = with_payload(staged)
+    parsed = parse_payload(staged)
     latest = parsed.withColumn("version_rank", F.row_number().over(w)).where("version_rank = 1").drop("version_rank")
     return latest.where("payload_ok") if parsed_only else latest
 
@@ -41,7 +41,7 @@ def flatten_payload(staged: DataFrame) -> DataFrame:
 
     Rows with a bad payload or an empty list keep one row with null entry fields.
     """
-    parsed = with_payload(staged)
+    parsed = parse_payload(staged)
     return parsed.select(
         "profile", "batch_id", "suite_id", "test_set_from", "type",
         stored_winner().alias("win_model"), F.posexplode_outer(entries()).alias("pos", "e"),
@@ -53,8 +53,8 @@ def flatten_payload(staged: DataFrame) -> DataFrame:
 
 def recompute_winners(staged: DataFrame) -> DataFrame:
     """Every row with a parsed, non-empty list: the rule's winner and whether the stored one agrees."""
-    parsed = with_payload(staged).where(F.col("payload_ok") & (F.array_size(entries()) > 0))
-    winner = rule_winner(entries())
+    parsed = parse_payload(staged).where(F.col("payload_ok") & (F.array_size(entries()) > 0))
+    winner = select_winner(entries())
     return parsed.select(
         "profile", "batch_id", "suite_id", "test_set_from", "type",
         stored_winner().alias("win_model"), winner.alias("rule_winner"),

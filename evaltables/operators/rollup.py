@@ -12,8 +12,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ..functions.payload import EVAL_DDL, to_payload_json, with_payload
-from ..functions.ranking import rule_winner
+from ..functions.payload import EVAL_DDL, build_payload, parse_payload
+from ..functions.ranking import select_winner
 from ..functions.rounding import mean_half_up_2, std_half_up_2
 from ..functions.timegrid import add_minutes, grid_start
 from .scores import counted_scores
@@ -102,7 +102,7 @@ def challenge_results_from_scores(scores: DataFrame, eval_model: str, lag_minute
     return rows.select(
         "suite_id", "type", F.lit(eval_model).alias("eval_model"), "test_set_from", "test_set_to", "test_set_size",
         add_minutes(F.col("test_set_to"), lag_minutes).alias("created_at"),
-        rule_winner(F.col("eval")).alias("win_model"), "eval",
+        select_winner(F.col("eval")).alias("win_model"), "eval",
     )
 
 
@@ -111,7 +111,7 @@ def as_staged_rows(results: DataFrame, batch_id: int) -> DataFrame:
 
     ``batch_id`` is the delivery id stamped on every row, as a staged table expects.
     """
-    payload = to_payload_json(F.col("win_model"), F.col("eval"))
+    payload = build_payload(F.col("win_model"), F.col("eval"))
     return results.select(
         F.lit(batch_id).cast("long").alias("batch_id"), "suite_id", "type", "eval_model", "test_set_from",
         "test_set_to", "test_set_size", payload.alias("eval_json"), "created_at",
@@ -120,7 +120,7 @@ def as_staged_rows(results: DataFrame, batch_id: int) -> DataFrame:
 
 def results_from_staged(staged: DataFrame) -> DataFrame:
     """Staged-shape challenge rows back to the built columns, payload parsed from its JSON text."""
-    parsed = with_payload(staged)
+    parsed = parse_payload(staged)
     return parsed.select(
         "suite_id", "type", "eval_model", "test_set_from", "test_set_to", "test_set_size", "created_at",
         F.col("payload.win_model").alias("win_model"), F.col("payload.eval").alias("eval"),

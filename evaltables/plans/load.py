@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..session import checkpoint_root
-from .store import RESULTS_SCHEMA, _exists, append_results, conform, max_id, with_new_ids
+from .store import RESULTS_SCHEMA, _exists, append_evals, conform_rows, max_id, assign_ids
 
 COMMIT_SCHEMA = "profile string, batch_id bigint"
 BATCH_KEY = ["batch_id", "suite_id", "test_set_from", "type"]
@@ -21,7 +21,7 @@ BATCH_KEY = ["batch_id", "suite_id", "test_set_from", "type"]
 
 def load_results(staged: DataFrame, location: str, name: str | None = None) -> tuple[int, DataFrame]:
     """Appends all staged rows (repeats included) with new ids; returns (count, appended rows)."""
-    return append_results(staged, location, name)
+    return append_evals(staged, location, name)
 
 
 def committed_batches(spark: SparkSession, log_location: str) -> DataFrame:
@@ -40,7 +40,7 @@ def write_batches(pending: DataFrame, location: str) -> None:
     """Writes each pending batch into its own partition folder, replacing any earlier attempt."""
     spark = pending.sparkSession
     base = max_id(spark, location) if _exists(spark, location) else 0
-    rows = with_new_ids(conform(pending), base).select(*[c.split()[0] for c in RESULTS_SCHEMA.split(", ")])
+    rows = assign_ids(conform_rows(pending), base).select(*[c.split()[0] for c in RESULTS_SCHEMA.split(", ")])
     (
         rows.repartitionByRange("batch_id", "suite_id", "test_set_from").write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic").partitionBy("batch_id").parquet(location)

@@ -13,7 +13,7 @@ from ..operators.checks import quarantine_flags
 from ..operators.profiles import ProfileSettings
 from ..session import checkpoint_root
 from ..sources.tables import STAGED_SCHEMA
-from .store import append_results
+from .store import append_evals
 
 STAGED_COLUMNS = [c.split()[0] for c in STAGED_SCHEMA.split(", ")]
 QUARANTINE_COLUMNS = ["profile", "batch_id", "suite_id", "test_set_from", "type", "reasons"]
@@ -29,7 +29,7 @@ def quarantine(staged: DataFrame, settings: dict[str, ProfileSettings], pool: Da
     flagged = quarantine_flags(staged, settings, pool).checkpoint(eager=True)
     passing = flagged.where(F.size("reasons") == 0)
     for profile, location in results_locations.items():
-        append_results(passing.where(F.col("profile") == profile).select(*STAGED_COLUMNS), location)
+        append_evals(passing.where(F.col("profile") == profile).select(*STAGED_COLUMNS), location)
     failing = flagged.where(F.size("reasons") > 0).select(*QUARANTINE_COLUMNS)
     failing.write.mode("append").parquet(quarantine_location)
     return failing

@@ -32,7 +32,7 @@ def _exists(spark: SparkSession, location: str) -> bool:
     return fs.exists(path)
 
 
-def create_results_table(spark: SparkSession, location: str, name: str | None = None) -> None:
+def create_table(spark: SparkSession, location: str, name: str | None = None) -> None:
     """Creates an empty results table at ``location`` unless one exists; registers ``name`` if given."""
     if not _exists(spark, location):
         spark.createDataFrame([], RESULTS_SCHEMA).write.mode("ignore").parquet(location)
@@ -40,16 +40,16 @@ def create_results_table(spark: SparkSession, location: str, name: str | None =
         spark.sql(f"CREATE TABLE IF NOT EXISTS {name} USING parquet LOCATION '{location}'")
 
 
-def read_results(spark: SparkSession, location: str) -> DataFrame:
+def read_evals(spark: SparkSession, location: str) -> DataFrame:
     return spark.read.schema(RESULTS_SCHEMA).parquet(location)
 
 
-def drop_results_table(spark: SparkSession, name: str) -> None:
+def reset_table(spark: SparkSession, name: str) -> None:
     """Unregisters a catalog table before it is regenerated (its files are left to the caller)."""
     spark.sql(f"DROP TABLE IF EXISTS {name}")
 
 
-def conform(staged: DataFrame) -> DataFrame:
+def conform_rows(staged: DataFrame) -> DataFrame:
     """Staged rows to the stored shape: columns unchanged, payload parsed once into a variant."""
     return staged.select(
         "batch_id", "suite_id", "type", "eval_model", "test_set_from", "test_set_to", "test_set_size",
@@ -59,11 +59,11 @@ def conform(staged: DataFrame) -> DataFrame:
 
 def max_id(spark: SparkSession, location: str) -> int:
     """Largest id in the table (0 when empty); Parquet footers answer this without a full scan."""
-    row = read_results(spark, location).agg(F.max("id")).collect()[0][0]
+    row = read_evals(spark, location).agg(F.max("id")).collect()[0][0]
     return int(row or 0)
 
 
-def with_new_ids(rows: DataFrame, above: int) -> DataFrame:
+def assign_ids(rows: DataFrame, above: int) -> DataFrame:
     """Adds ids unique across the batch and larger than ``above``.
 
     ``monotonically_increasing_id`` is computed where the rows are read, before any shuffle, so a
@@ -72,24 +72,24 @@ def with_new_ids(rows: DataFrame, above: int) -> DataFrame:
     return rows.withColumn("id", F.lit(above + 1) + F.monotonically_increasing_id())
 
 
-def layout(rows: DataFrame) -> DataFrame:
+def layout_by_type(rows: DataFrame) -> DataFrame:
     """Keeps rows of one type together and in time order across output files."""
     return rows.repartitionByRange("type", "test_set_from").sortWithinPartitions("type", "test_set_from")
 
 
-def append_results(staged: DataFrame, location: str, name: str | None = None) -> tuple[int, DataFrame]:
+def append_evals(staged: DataFrame, location: str, name: str | None = None) -> tuple[int, DataFrame]:
     """Appends staged rows to the results table; returns (rows appended, the appended rows).
 
     Appends are not idempotent: loading the same rows again adds them again with new ids.
     Single-writer: concurrent appends to one table could both read the same largest id.
     """
     spark = staged.sparkSession
-    create_results_table(spark, location, name)
+    create_table(spark, location, name)
     base = max_id(spark, location)
-    rows = with_new_ids(conform(staged), base).select(*[c.split()[0] for c in RESULTS_SCHEMA.split(", ")])
+    rows = assign_ids(conform_rows(staged), base).select(*[c.split()[0] for c in RESULTS_SCHEMA.split(", ")])
     obs = Observation("append")
-    layout(rows).observe(obs, F.count(F.lit(1)).alias("rows")).write.mode("append").parquet(location)
-    appended = read_results(spark, location).where(F.col("id") > base)
+    layout_by_type(rows).observe(obs, F.count(F.lit(1)).alias("rows")).write.mode("append").parquet(location)
+    appended = read_evals(spark, location).where(F.col("id") > base)
     return int(obs.get["rows"]), result_view(appended)
 
 

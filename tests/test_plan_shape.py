@@ -70,8 +70,8 @@ def test_results_table_scan_skips_by_type(spark, tmp_path):
     from evaltables.sources import read_staged
 
     location = str(tmp_path / "results")
-    store.append_results(read_staged(spark, TableFolder(data_dir("sf0.01")).staged("current")), location)
-    plan = _plan(store.read_results(spark, location).where(F.col("type") == "MATCH").select("id"))
+    store.append_evals(read_staged(spark, TableFolder(data_dir("sf0.01")).staged("current")), location)
+    plan = _plan(store.read_evals(spark, location).where(F.col("type") == "MATCH").select("id"))
     assert "PushedFilters: [IsNotNull(type), EqualTo(type,MATCH)]" in plan
 
 

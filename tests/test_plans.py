@@ -30,7 +30,7 @@ def test_appends_get_unique_ids_above_existing(spark):
     n2, second = load.load_results(rows, location)
     assert n1 == n2 == rows.count()
     assert second.agg(F.min("id")).first()[0] > top
-    table = store.read_results(spark, location)
+    table = store.read_evals(spark, location)
     assert table.count() == 2 * n1
     assert table.select("id").distinct().count() == 2 * n1
 

@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from evaltables.functions.payload import EVAL_DDL
-from evaltables.functions.ranking import ranked_entries, rule_winner
+from evaltables.functions.ranking import ranked_entries, select_winner
 from evaltables.functions.rounding import mean_half_up_2, std_half_up_2
 
 CASES = [
@@ -29,7 +29,7 @@ def _frame(spark, cases):
 
 
 def test_rule_winner_cases(spark):
-    got = dict(_frame(spark, CASES).select("case", rule_winner(F.col("eval")).alias("w")).collect())
+    got = dict(_frame(spark, CASES).select("case", select_winner(F.col("eval")).alias("w")).collect())
     assert got == {name: want for name, _, want in CASES}
 
 
@@ -71,10 +71,10 @@ def test_rounding_ties_round_up(spark):
 
 
 def test_strict_parse_fails_on_malformed_text(spark):
-    from evaltables.functions.payload import with_payload
+    from evaltables.functions.payload import parse_payload
 
     # A trailing comma, as some deliveries carry (made up for the test).
     df = spark.createDataFrame([('{"win_model": "a", "eval": [{"model_name": "a"},]}',)], "eval_json string")
-    assert with_payload(df).first()["payload_ok"] is False
+    assert parse_payload(df).first()["payload_ok"] is False
     with pytest.raises(Exception):
-        with_payload(df, strict=True).collect()
+        parse_payload(df, strict=True).collect()
