@@ -134,6 +134,12 @@ def late_results(spark, folder):
     return reports.late_results(i.staged(), i.settings())
 
 
+def delivery_sla(spark, folder):
+    """Per profile, suite and day: deliveries, how many arrived within the lag, and the worst delay."""
+    i = Inputs(spark, folder)
+    return reports.delivery_sla(i.staged(), i.settings())
+
+
 # --- data-quality checks ----------------------------------------------------------------------
 
 

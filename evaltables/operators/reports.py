@@ -169,3 +169,27 @@ def late_results(staged: DataFrame, settings: dict[str, ProfileSettings]) -> Dat
         .select("profile", "batch_id", "suite_id", "test_set_from", "type", "test_set_to",
                 "created_at", "late_minutes")
     )
+
+
+def delivery_sla(staged: DataFrame, settings: dict[str, ProfileSettings]) -> DataFrame:
+    """Per profile, suite and UTC day of the window start: delivered results, how many arrived
+    within the profile's lag after their window closed, that share, and the worst delay beyond
+    the lag in minutes (negative when every result came early).
+
+    Copies of one batch collapse to one delivery; corrections re-sent in later batches count as
+    further deliveries. The per-row delay is computed before the de-duplication shuffle.
+    """
+    lag = setting(settings, "lag_minutes")
+    delay = seconds_between(F.col("test_set_to"), F.col("created_at")) / 60.0 - lag
+    deliveries = staged.select(
+        "profile", "batch_id", "suite_id", "test_set_from", "type", delay.alias("delay_minutes")
+    ).dropDuplicates(["profile", "batch_id", "suite_id", "test_set_from", "type"])
+    per_day = deliveries.groupBy("profile", "suite_id", utc_date(F.col("test_set_from")).alias("eval_date")).agg(
+        F.count(F.lit(1)).alias("results"),
+        F.count_if(F.col("delay_minutes") <= 0).alias("on_time"),
+        F.max("delay_minutes").alias("worst_delay_minutes"),
+    )
+    return per_day.select(
+        "profile", "suite_id", "eval_date", "results", "on_time",
+        (F.col("on_time") / F.col("results")).alias("on_time_share"), "worst_delay_minutes",
+    )
