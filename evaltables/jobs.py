@@ -331,6 +331,11 @@ def judge_bias(spark, folder):
     return scores.judge_bias(Inputs(spark, folder).scores())
 
 
+def judge_drift(spark, folder):
+    """Per judge and week: counted scores, their mean, and the bias against other judges."""
+    return scores.judge_drift(Inputs(spark, folder).scores())
+
+
 def hardest_items(spark, folder):
     """Per suite, the ``top`` items with the lowest mean score among items with enough scores."""
     return scores.hardest_items(Inputs(spark, folder).scores())

@@ -198,3 +198,35 @@ def sample_scores_for_audit(scores: DataFrame, seed: int = 42, rate: float = 0.0
     """
     u = F.shiftrightunsigned(F.xxhash64(F.lit(seed), F.col("score_id")), 11).cast("double") / float(1 << 53)
     return scores.where(u < rate).select(*SCORE_COLUMNS).distinct()
+
+
+def week_start(ts) -> F.Column:
+    """Monday of the UTC week holding ``ts``."""
+    day = utc_date(ts)
+    return F.date_sub(day, F.pmod(F.datediff(day, F.lit("1970-01-05").cast("date")), F.lit(7)).cast("int"))
+
+
+def judge_drift(scores: DataFrame) -> DataFrame:
+    """Per judge and UTC week: counted scores, their mean, and the judge's bias that week.
+
+    The bias compares, on answers (item, model) that other judges also scored, the judge's mean
+    score with the other judges' mean; each judge-answer pair belongs to the week of the judge's
+    first score on that answer. A judge whose weekly bias moves is drifting.
+    """
+    rows = counted_scores(scores, "item_id", "model_name", "judge", "scored_at").where(F.col("judge").isNotNull())
+    weekly = rows.groupBy("judge", week_start(F.col("scored_at")).alias("week_start")).agg(
+        F.count(F.lit(1)).alias("n"), F.avg("score").alias("mean_score")
+    )
+    cells = rows.groupBy("item_id", "model_name", "judge").agg(
+        F.avg("score").alias("value"), F.min("scored_at").alias("first_scored")
+    )
+    cell = Window.partitionBy("item_id", "model_name")
+    shared = cells.select(
+        "judge", "value", week_start(F.col("first_scored")).alias("week_start"),
+        F.sum("value").over(cell).alias("cell_sum"), F.count(F.lit(1)).over(cell).alias("cell_n"),
+    ).where(F.col("cell_n") >= 2)
+    diff = F.col("value") - (F.col("cell_sum") - F.col("value")) / (F.col("cell_n") - 1)
+    bias = shared.groupBy("judge", "week_start").agg(F.count(F.lit(1)).alias("cells"), F.avg(diff).alias("bias"))
+    return weekly.join(bias, ["judge", "week_start"], "left").select(
+        "judge", "week_start", "n", "mean_score", F.coalesce("cells", F.lit(0)).cast("long").alias("cells"), "bias"
+    )
