@@ -269,6 +269,12 @@ def model_switch_impact(spark, folder):
     return results.model_switch_impact(Inputs(spark, folder).current())
 
 
+def model_pool_coverage(spark, folder):
+    """Per pool model: latest challenge results listing it, their suites and types, and its span."""
+    i = Inputs(spark, folder)
+    return results.model_pool_coverage(i.challenge(), i.pool())
+
+
 def type_leaderboard(spark, folder):
     """Models ranked per type by mean ``avg`` over every entry of the latest challenge results."""
     return results.type_leaderboard(Inputs(spark, folder).challenge())

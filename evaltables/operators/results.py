@@ -384,3 +384,26 @@ def suite_activity(suites: DataFrame, staged: DataFrame, scores: DataFrame) -> D
             F.coalesce("late_scores", F.lit(0)).cast("long").alias("late_scores"),
         )
     )
+
+
+def model_pool_coverage(challenge: DataFrame, pool: DataFrame) -> DataFrame:
+    """Per pool model: latest challenge results listing it, their suites and task types, and the
+    first and last window it was compared in; pool models never compared show zeros.
+
+    Each result contributes its distinct listed names once; the pool is the small side of the join.
+    """
+    latest = latest_rows(challenge)
+    names = F.array_distinct(F.transform(entries(), lambda e: e["model_name"]))
+    listed = latest.select("suite_id", "type", "test_set_from", F.explode(names).alias("model_name"))
+    per_model = listed.groupBy("model_name").agg(
+        F.count(F.lit(1)).alias("results"),
+        F.count_distinct("suite_id").alias("suites"),
+        F.count_distinct("type").alias("types"),
+        F.min("test_set_from").alias("first_window"),
+        F.max("test_set_from").alias("last_window"),
+    )
+    return pool.select("model_name", "family", "added_at").join(per_model, "model_name", "left").select(
+        "model_name", "family", "added_at",
+        *[F.coalesce(c, F.lit(0)).cast("long").alias(c) for c in ("results", "suites", "types")],
+        "first_window", "last_window",
+    )
