@@ -27,7 +27,7 @@ PLANNED = [
     "owner_summary", "suite_activity", "score_distribution", "model_score_summary", "judge_agreement",
     "judge_bias", "hardest_items", "late_scores", "duration_percentiles", "approx_distinct_items",
     "sample_scores_for_audit", "score_rollup", "windowed_winners", "challenge_results_from_scores",
-    "duration_model", "winner_forecast",
+    "duration_model", "winner_forecast", "delivery_sla", "judge_drift", "model_pool_coverage",
 ]
 
 
