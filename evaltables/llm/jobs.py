@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..session import configure
-from . import exact_duplicates, line_duplicates, packing, token_counts
+from . import benchmark_overlap, exact_duplicates, license_scan, line_duplicates, packing, token_counts
 
 
 def read(spark: SparkSession, folder: str, table: str = "documents") -> DataFrame:
@@ -40,3 +40,18 @@ def document_token_counts(spark, folder):
 def packed_sequences(spark, folder):
     """All documents packed into sequences of 2048 tokens."""
     return packing.pack_documents(read(spark, folder), vocabulary("word_bpe_49k.json"), 2048)
+
+
+def benchmark_contamination(spark, folder):
+    """Per document, the words it shares with benchmark passages of ten words, and the items hit."""
+    found = benchmark_overlap.find_overlap(read(spark, folder), read(spark, folder, "benchmark"), 10)
+    return found.select(
+        "doc_id", "n_words", "n_hit", F.size("items").cast("bigint").alias("n_items"),
+        F.sha2(F.concat_ws(",", "items"), 256).alias("items_sha256"),
+        (F.col("n_hit") > 0).alias("contaminated"),
+    )
+
+
+def license_labels(spark, folder):
+    """Per document, the license phrases and notices found in its text."""
+    return license_scan.scan_licenses(read(spark, folder))
