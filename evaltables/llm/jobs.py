@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..session import configure
-from . import benchmark_overlap, exact_duplicates, license_scan, line_duplicates, packing, token_counts
+from . import benchmark_overlap, exact_duplicates, language, license_scan, line_duplicates, packing, token_counts
 
 
 def read(spark: SparkSession, folder: str, table: str = "documents") -> DataFrame:
@@ -55,3 +55,12 @@ def benchmark_contamination(spark, folder):
 def license_labels(spark, folder):
     """Per document, the license phrases and notices found in its text."""
     return license_scan.scan_licenses(read(spark, folder))
+
+
+def document_languages(spark, folder):
+    """Per document, its language by byte statistics learned from three quarters of the labels."""
+    docs = read(spark, folder)
+    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 4 == 2, F.lit(False))
+    return language.identify(docs, ~held_out).select(
+        "doc_id", held_out.alias("held_out"), "lang_pred", "score"
+    )
