@@ -8,7 +8,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..session import configure
-from . import benchmark_overlap, exact_duplicates, language, license_scan, line_duplicates, packing, token_counts
+from . import (
+    benchmark_overlap, exact_duplicates, language, license_scan, line_duplicates, packing,
+    subword_likelihood, token_counts,
+)
 
 
 def read(spark: SparkSession, folder: str, table: str = "documents") -> DataFrame:
@@ -64,3 +67,11 @@ def document_languages(spark, folder):
     return language.identify(docs, ~held_out).select(
         "doc_id", held_out.alias("held_out"), "lang_pred", "score"
     )
+
+
+def language_model_scores(spark, folder):
+    """Per document, its log10 probability over all segmentations, beside a plain word model's."""
+    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 7 == 2, F.lit(False))
+    return subword_likelihood.score_documents(
+        read(spark, folder), ~held_out, vocabulary("piece_bpe_32k.model")
+    )
