@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from ..session import configure
 from . import (
-    benchmark_overlap, exact_duplicates, language, license_scan, line_duplicates, packing,
+    benchmark_overlap, exact_duplicates, language, license_scan, line_duplicates, packing, sharding,
     subword_likelihood, token_counts,
 )
 
@@ -75,3 +75,11 @@ def language_model_scores(spark, folder):
     return subword_likelihood.score_documents(
         read(spark, folder), ~held_out, vocabulary("piece_bpe_32k.model")
     )
+
+
+def balanced_shards(spark, folder):
+    """All documents in 16 shards of nearly equal bytes."""
+    return sharding.shard_documents(read(spark, folder), 16).select(
+        "doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot",
+        F.lit(None).cast("int").alias("grown_shard"),
+    )
