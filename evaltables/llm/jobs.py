@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 
 from ..session import configure
 from . import (
-    benchmark_overlap, exact_duplicates, language, license_scan, line_duplicates, packing, sharding,
-    subword_likelihood, token_counts,
+    benchmark_overlap, exact_duplicates, language, license_scan, line_duplicates, near_duplicates, packing,
+    sharding, subword_likelihood, token_counts,
 )
 
 
@@ -83,3 +83,8 @@ def balanced_shards(spark, folder):
         "doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot",
         F.lit(None).cast("int").alias("grown_shard"),
     )
+
+
+def near_duplicate_groups(spark, folder):
+    """Per document, its group of near duplicates: five-word shingles, similarity 0.75 or more."""
+    return near_duplicates.near_duplicates(read(spark, folder), 0.75, 5).drop("text_key")

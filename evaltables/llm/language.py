@@ -175,3 +175,12 @@ def identify(docs: DataFrame, learn_from: Column, max_docs: int = 2000) -> DataF
     predicted = F.pandas_udf(predict, "lang_pred string, score double")
     text = F.when(F.col("text").rlike(r"\p{L}"), F.col("text").cast("binary"))
     return docs.withColumn("_predicted", predicted(text)).select(*(F.col(f"`{c}`") for c in docs.columns), "_predicted.*")
+
+
+def keep_identified(docs: DataFrame, max_docs: int = 2000) -> DataFrame:
+    """The rows of ``docs`` with a recognisable language, with all their columns.
+
+    Learns from every labelled row. Texts that are null or have no letter go.
+    """
+    rows = docs.select("doc_id", "text", "lang", F.struct(*(F.col(f"`{c}`") for c in docs.columns)).alias("row"))
+    return identify(rows, F.lit(True), max_docs).filter("lang_pred != 'und'").select("row.*")
