@@ -126,7 +126,9 @@ def branch(frontier: DataFrame, threshold: float) -> DataFrame:
     return frontier.select("node", "id", "signature").mapInArrow(run, "node bigint, id bigint")
 
 
-def small_nodes(sets: DataFrame, threshold: float, trees: int, limit: int, depth: int) -> DataFrame:
+def small_nodes(
+    sets: DataFrame, threshold: float, trees: int, limit: int, depth: int, broadcast_rows: int
+) -> DataFrame:
     """Branch all trees until nodes have at most ``limit`` sets; returns each distinct list ``ids``.
 
     Nodes that are still larger after ``depth`` steps are cut into blocks, and every two blocks are
@@ -148,7 +150,7 @@ def small_nodes(sets: DataFrame, threshold: float, trees: int, limit: int, depth
             pairs = left.withColumn("own", own).withColumn("k", k)
             small.append(pairs.select(F.xxhash64("node", F.least("own", "k"), F.greatest("own", "k")).alias("node"), "id"))
         else:
-            frontier = left.join(sets, "id").select("node", "id", "signature")
+            frontier = sets.join(_small(left.select("node", "id"), broadcast_rows), "id")
     lists = small[0]
     for more in small[1:]:
         lists = lists.unionByName(more)
@@ -173,7 +175,15 @@ def groups_within(n: int, linked: Callable[[int, np.ndarray], np.ndarray]) -> li
     return found
 
 
-def within_lists(lists: DataFrame, data: DataFrame, compare: Callable[[list[bytes]], list[list[int]]]) -> DataFrame:
+def _small(rows: DataFrame, most: int) -> DataFrame:
+    """Written rows, to be broadcast if there are at most ``most`` and joined by shuffling if not."""
+    rows = staged(rows, "members")
+    return F.broadcast(rows) if rows.count() <= most else rows
+
+
+def within_lists(
+    lists: DataFrame, data: DataFrame, compare: Callable[[list[bytes]], list[list[int]]], broadcast_rows: int
+) -> DataFrame:
     """Apply ``compare`` to the data of each list's members; returns the groups found as ``ids``."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -190,7 +200,7 @@ def within_lists(lists: DataFrame, data: DataFrame, compare: Callable[[list[byte
         found = [[ids[k] for k in g] for g in compare(members)]
         yield pa.RecordBatch.from_arrays([pa.array(found, pa.list_(pa.int64()))], names=["ids"])
 
-    members = lists.select(F.xxhash64("ids").alias("list"), F.explode("ids").alias("id"))
+    members = _small(lists.select(F.xxhash64("ids").alias("list"), F.explode("ids").alias("id")), broadcast_rows)
     return (
         members.join(data, "id").select("list", "id", "data").repartition("list")
         .sortWithinPartitions("list", "id").mapInArrow(run, "ids array<bigint>")
@@ -255,7 +265,7 @@ def connected_components(links: DataFrame) -> DataFrame:
 
 def near_duplicates(
     docs: DataFrame, threshold: float = 0.75, shingle_words: int = 5, trees: int = 10,
-    node_limit: int = 2000, max_depth: int = 12, broadcast_keys: int = 1_000_000,
+    node_limit: int = 2000, max_depth: int = 12, broadcast_rows: int = 1_000_000,
 ) -> DataFrame:
     """Per row of ``docs``, the group of near duplicates it belongs to.
 
@@ -263,8 +273,8 @@ def near_duplicates(
     ``doc_id``, ``n_shingles``, ``component_id`` (smallest ``doc_id`` reachable over links, itself
     included), ``kept`` (whether the row is that document) and ``text_key`` (for joining back to texts). A text without words has an empty set
     and no links. Rows with a null id take part in links but never name a group that has an id;
-    rows repeated in full get equal results. ``broadcast_keys`` bounds the text keys broadcast to
-    fetch the texts of likely pairs; more of them are joined by shuffling.
+    rows repeated in full get equal results. ``broadcast_rows`` bounds the rows of ids (16 to 24 bytes
+    each) broadcast to fetch signatures and texts of likely pairs; more are joined by shuffling.
     """
     rows = staged(shingle_documents(docs, shingle_words), "shingles")
     sets = staged(
@@ -273,9 +283,9 @@ def near_duplicates(
         ).select(F.monotonically_increasing_id().alias("id"), "*"), "sets",
     )
     signatures = sets.select("id", "signature")
-    lists = staged(small_nodes(signatures, threshold, trees, node_limit, max_depth), "nodes")
+    lists = staged(small_nodes(signatures, threshold, trees, node_limit, max_depth, broadcast_rows), "nodes")
     likely = staged(
-        within_lists(lists, signatures.withColumnRenamed("signature", "data"), likely_groups(threshold)).distinct(),
+        within_lists(lists, signatures.withColumnRenamed("signature", "data"), likely_groups(threshold), broadcast_rows).distinct(),
         "likely",
     )
 
@@ -285,16 +295,14 @@ def near_duplicates(
             data = [shingle(t.as_py()).tobytes() for t in batch.column("text")]
             yield pa.RecordBatch.from_arrays([batch.column("id"), pa.array(data, pa.binary())], names=["id", "data"])
 
-    wanted = staged(
-        likely.select(F.explode("ids").alias("id")).distinct().join(sets, "id").select("id", "text_key"), "wanted"
-    )
-    few = wanted.count() <= broadcast_keys
+    ids = _small(likely.select(F.explode("ids").alias("id")).distinct(), broadcast_rows)
+    wanted = _small(sets.join(ids, "id").select("id", "text_key"), broadcast_rows)
     texts = docs.select(text_key(text_of()).alias("text_key"), text_of().cast("binary").alias("text"))
     full = staged(
-        texts.join(F.broadcast(wanted) if few else wanted, "text_key").select("id", "text")
+        texts.join(wanted, "text_key").select("id", "text")
         .dropDuplicates(["id"]).mapInArrow(shingles, "id bigint, data binary"), "full-sets",
     )
-    groups = within_lists(likely, full, linked_groups(threshold))
+    groups = within_lists(likely, full, linked_groups(threshold), broadcast_rows)
     links = groups.select(F.explode("ids").alias("a"), F.array_min("ids").alias("b")).filter("a > b")
     roots = connected_components(links)
     members = sets.join(roots, "id", "left").select("set_key", "first_id", F.coalesce("root", "id").alias("root"))
