@@ -124,7 +124,7 @@ def by_length(words: list[bytes]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
             yield at, np.frombuffer(b"".join(words[i] for i in at), np.uint8).reshape(len(at), size)
 
 
-def bundle_documents(docs: DataFrame, learn_from: Column, bundle_bytes: int = 4 << 20) -> DataFrame:
+def bundle_documents(docs: DataFrame, learn_from: Column, bundle_bytes: int = 16 << 20) -> DataFrame:
     """Documents in bundles of about ``bundle_bytes`` of text, as in ``BUNDLE``.
 
     ``counts`` has how often each word occurs in the bundle's training documents.
