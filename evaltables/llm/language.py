@@ -33,14 +33,17 @@ class ContextModel:
     def __init__(self, grams: pd.DataFrame, max_contexts: int):
         """``grams``: ``lang``, ``gram`` (four bytes as a number, the last one lowest) and ``n``."""
         self.langs = sorted(grams["lang"].unique())
+        if not self.langs:
+            return
         gram = grams["gram"].to_numpy(np.int64)
         count = grams["n"].to_numpy(np.float64)
-        lang = np.searchsorted(self.langs, grams["lang"].to_numpy(str)) if len(grams) else gram
+        lang = np.searchsorted(self.langs, grams["lang"].to_numpy(str))
         seen = np.zeros(256, bool)
         for shift in (0, 8, 16, 24):
             seen[gram >> shift & 255] = True
         self.classes = np.where(seen, np.cumsum(seen), 0).astype(np.int32)
         width = self.width = int(seen.sum()) + 1
+        members = np.r_[256 - seen.sum(), np.ones(width - 1)][:, None]  # bytes in each class
         back = [self.classes[gram >> shift & 255].astype(np.int64) for shift in (8, 16, 24)]
         after = self.classes[gram & 255]
 
@@ -64,7 +67,7 @@ class ContextModel:
             np.add.at(n, (place, after[used], lang[used]), count[used])
             suffix = np.zeros(len(known), np.int64)
             suffix[place] = shorter[used]
-            table = self._escape(n, np.concatenate(tables)[suffix])
+            table = self._escape(n, np.concatenate(tables)[suffix], members)
             first = sum(map(len, tables))
             tables.append(table)
             if isinstance(used, slice):
@@ -82,11 +85,11 @@ class ContextModel:
         self.bits = -np.log2(np.concatenate(tables)).astype(np.float32).reshape(-1, len(self.langs))
 
     @staticmethod
-    def _escape(n: np.ndarray, shorter: np.ndarray) -> np.ndarray:
+    def _escape(n: np.ndarray, shorter: np.ndarray, members: np.ndarray) -> np.ndarray:
         """Probabilities of one order. The escape probability is kinds / (bytes + kinds), and bytes
         that the context knows are excluded from the shorter one."""
         kinds, total = (n > 0).sum(1, keepdims=True), n.sum(1, keepdims=True)
-        rest = np.where(n > 0, 0, shorter).sum(1, keepdims=True)
+        rest = (np.where(n > 0, 0, shorter) * members).sum(1, keepdims=True)
         with np.errstate(divide="ignore", invalid="ignore"):
             escaped = kinds / (total + kinds) * shorter / np.maximum(rest, 1e-9)
             return np.where(total == 0, shorter, np.where(n > 0, n / (total + kinds), escaped))
