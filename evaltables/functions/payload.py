@@ -22,11 +22,17 @@ ENTRY_FIELDS = ("model_name", "avg", "min", "max", "std", "task_duration_sec")
 def parse_variant(text: Column | str, strict: bool = False) -> Column:
     """JSON text to a variant value.
 
-    Lenient (default): null when the text is null or not valid JSON. Strict: invalid text fails the
-    job, for loads that must stop on a malformed delivery rather than load it as bad.
+    Lenient (default): null when the text is null or not one valid JSON document. Strict: invalid
+    text fails the job, for loads that must stop on a malformed delivery rather than load it as bad.
+
+    The parser stops at the end of a document and ignores what follows. Read as the only element of
+    a list, a text with anything after its document is invalid or has a second element.
     """
     col = F.col(text) if isinstance(text, str) else text
-    return F.parse_json(col) if strict else F.try_parse_json(col)
+    if strict:
+        return F.parse_json(col)
+    alone = F.try_parse_json(F.concat(F.lit("["), col, F.lit("]")))
+    return F.when(F.try_variant_get(alone, "$[1]", "variant").isNull(), F.try_variant_get(alone, "$[0]", "variant"))
 
 
 def typed_payload(variant: Column | str) -> Column:
@@ -36,7 +42,10 @@ def typed_payload(variant: Column | str) -> Column:
 
 # Name of the field that receives text the typed JSON reader could not read.
 UNREADABLE_FIELD = "unreadable_text"
-_READER_DDL = f"struct<win_model:string,eval:{EVAL_DDL},{UNREADABLE_FIELD}:string>"
+_READER_DDL = f"struct<document:struct<win_model:string,eval:{EVAL_DDL}>,{UNREADABLE_FIELD}:string>"
+_READER_OPTIONS = {
+    "columnNameOfCorruptRecord": UNREADABLE_FIELD, "allowSingleQuotes": "false", "allowNonNumericNumbers": "false",
+}
 
 
 def parse_payload(df: DataFrame, text: str = "eval_json", keep_variant: bool = False, strict: bool = False) -> DataFrame:
@@ -52,20 +61,26 @@ def parse_payload(df: DataFrame, text: str = "eval_json", keep_variant: bool = F
     column instead of re-parsing, since Spark neither pushes filters below a generator nor inlines
     its output.
 
-    With ``strict``, malformed text fails the job instead of giving ``payload_ok`` false.
+    With ``strict``, malformed text fails the job instead of giving ``payload_ok`` false. A column that
+    already holds variants, as in a stored results table, is typed without parsing.
     """
+    if df.schema[text].dataType.typeName() == "variant":
+        out = df.withColumn("payload_ok", F.col(text).isNotNull()).withColumn("payload", typed_payload(text))
+        return out.withColumn("payload_variant", F.col(text)) if keep_variant else out
     if strict or keep_variant:
         out = df.withColumn("payload_variant", parse_variant(text, strict))
         out = out.withColumn("payload_ok", F.col("payload_variant").isNotNull()).withColumn(
             "payload", typed_payload("payload_variant")
         )
         return out if keep_variant else out.drop("payload_variant")
-    raw = F.from_json(F.col(text), _READER_DDL, {"columnNameOfCorruptRecord": UNREADABLE_FIELD})
+    # As a field of an outer object, text after the document makes the whole unreadable.
+    whole = F.concat(F.lit('{"document":'), F.col(text), F.lit("}"))
+    raw = F.from_json(whole, _READER_DDL, _READER_OPTIONS)
     out = df.select("*", F.explode_outer(F.array(raw)).alias("payload_read"))
     unread = F.col(f"payload_read.{UNREADABLE_FIELD}").isNotNull()
     ok = F.col(text).isNotNull() & (~unread | parse_variant(text).isNotNull())
-    typed = F.when(~unread, F.struct(F.col("payload_read.win_model").alias("win_model"),
-                                      F.col("payload_read.eval").alias("eval")))
+    typed = F.when(~unread, F.struct(F.col("payload_read.document.win_model").alias("win_model"),
+                                      F.col("payload_read.document.eval").alias("eval")))
     typed = typed.otherwise(typed_payload(parse_variant(text)))
     checked = F.struct(ok.alias("ok"), F.when(ok, typed).cast(PAYLOAD_DDL).alias("payload"))
     out = out.select("*", F.explode_outer(F.array(checked)).alias("payload_checked")).drop("payload_read")

@@ -37,9 +37,10 @@ def draw_int(h: Column, lo: int, hi: int) -> Column:
 def window_grid(suites: DataFrame, s: ProfileSettings) -> DataFrame:
     """Every window start of each suite's active range paired with every task type.
 
-    One row per (suite, window, type), generated by exploding each suite's window count; the work
-    is spread over the suites, with no shuffle.
+    One row per (suite, window, type), generated by exploding each suite's window count. The suites
+    are few and fit one file, so they are dealt out over all shuffle partitions first.
     """
+    suites = suites.repartition(int(suites.sparkSession.conf.get("spark.sql.shuffle.partitions")), "suite_id")
     width = s.window_minutes * MICROS_PER_MINUTE
     span = F.unix_micros("active_to") - F.unix_micros("active_from")
     windows = F.when(span > 0, F.floor((span + width - 1) / width)).otherwise(0).cast("long")

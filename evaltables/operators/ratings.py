@@ -36,7 +36,7 @@ def elo_ratings(challenge: DataFrame, partitions: int | None = None) -> DataFram
     """Final Elo rating, results taken part in and pairs won, per model."""
     spark = challenge.sparkSession
     checkpoint_root(spark)
-    ordered = ranked_results(challenge)
+    ordered = ranked_results(challenge).filter("ranked is not null")  # a payload may lack its list
     n_parts = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     ranged = (
         ordered.repartitionByRange(n_parts, "test_set_from", "suite_id", "type")

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ..functions.payload import entries, first_entry, stored_winner, parse_payload
+from ..functions.payload import entries, first_entry, parse_payload, parse_variant, stored_winner
 from ..functions.ranking import ranked_entries, select_winner
 from ..functions.timegrid import GRID_ORIGIN, MICROS_PER_HOUR, origin_micros
 from .reports import utc_date
@@ -346,7 +346,7 @@ def owner_summary(suites: DataFrame, staged: DataFrame) -> DataFrame:
     per_suite = staged.groupBy("suite_id").agg(
         F.count_if(F.col("profile") == "current").alias("current_rows"),
         F.count_if(F.col("profile") == "challenge").alias("challenge_rows"),
-        F.count_if(F.try_parse_json("eval_json").isNull()).alias("bad_json"),
+        F.count_if(parse_variant("eval_json").isNull()).alias("bad_json"),
     )
     joined = suites.select("suite_id", "owner").join(per_suite, "suite_id", "left")
     return joined.groupBy("owner").agg(

@@ -57,12 +57,13 @@ def test_scans_read_only_needed_columns(spark, sf001):
     assert "ReadSchema: struct<suite_id:bigint,item_id:bigint,model_name:string>" in plan
 
 
-def test_generation_needs_no_shuffle(spark):
+def test_generation_is_spread_over_many_tasks(spark):
     folder = TableFolder(data_dir("sf0.01"))
     settings = load_settings(read_profiles(spark, folder.path("eval_profiles")))
     names = sorted(r[0] for r in read_pool(spark, folder.path("model_pool")).select("model_name").collect())
     rows = generate.generate_results(read_suites(spark, folder.path("eval_suites")), settings["challenge"], names)
-    assert "Exchange" not in _plan(rows)
+    partitions = rows.groupBy(F.spark_partition_id()).count().count()
+    assert partitions > 1
 
 
 def test_results_table_scan_skips_by_type(spark, tmp_path):
