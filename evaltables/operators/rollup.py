@@ -22,7 +22,8 @@ GROUP = ["suite_id", "test_set_from", "type", "model_name"]
 PROFILE_WIDTHS = (("current", 60), ("challenge", 360))
 
 
-def _sums(df: DataFrame, keys: list[str], first: bool) -> DataFrame:
+def sums_by(df: DataFrame, keys: list[str], first: bool) -> DataFrame:
+    """Sums per key, of score rows (``first``) or of sums made earlier."""
     if first:
         return df.groupBy(*keys).agg(
             F.count(F.lit(1)).alias("n"), F.sum("score").alias("s"),
@@ -36,7 +37,8 @@ def _sums(df: DataFrame, keys: list[str], first: bool) -> DataFrame:
     )
 
 
-def _finish(sums: DataFrame, profile: str, width: int) -> DataFrame:
+def window_statistics(sums: DataFrame, profile: str, width: int) -> DataFrame:
+    """Rounded statistics of each window from its sums."""
     return sums.select(
         F.lit(profile).alias("profile"), "suite_id", "test_set_from",
         add_minutes(F.col("test_set_from"), width).alias("test_set_to"), "type", "model_name",
@@ -52,19 +54,19 @@ def window_sums(scores: DataFrame, width_minutes: int = 60) -> DataFrame:
     """Mergeable sums per (suite, window, type, model) for counted scores."""
     rows = counted_scores(scores, "suite_id", "type", "model_name", "task_duration_sec", "scored_at")
     rows = rows.withColumn("test_set_from", grid_start(F.col("scored_at"), width_minutes))
-    return _sums(rows, GROUP, first=True)
+    return sums_by(rows, GROUP, first=True)
 
 
 def score_rollup(scores: DataFrame) -> DataFrame:
     """Hourly ('current') and six-hourly ('challenge') statistics per suite, type and model."""
     hourly = window_sums(scores, 60)
-    six = _sums(hourly.withColumn("test_set_from", grid_start(F.col("test_set_from"), 360)), GROUP, first=False)
-    return _finish(hourly, "current", 60).unionByName(_finish(six, "challenge", 360))
+    six = sums_by(hourly.withColumn("test_set_from", grid_start(F.col("test_set_from"), 360)), GROUP, first=False)
+    return window_statistics(hourly, "current", 60).unionByName(window_statistics(six, "challenge", 360))
 
 
 def challenge_rollup(scores: DataFrame) -> DataFrame:
     """Six-hour statistics only (the 'challenge' rows of :func:`score_rollup`)."""
-    return _finish(window_sums(scores, 360), "challenge", 360)
+    return window_statistics(window_sums(scores, 360), "challenge", 360)
 
 
 def windowed_winners(scores: DataFrame) -> DataFrame:

@@ -2,13 +2,13 @@
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
 
 OUTPUT_DIR_CONF = "spark.evaltables.output.dir"
+STATE_STORE_CONF = "spark.sql.streaming.stateStore.providerClass"
 
 
 def configure(spark: SparkSession) -> SparkSession:
@@ -16,12 +16,14 @@ def configure(spark: SparkSession) -> SparkSession:
 
     Window bounds, calendar dates and the six-hour grid are all defined in UTC, so a session in
     another zone would shift every date and hour. AQE coalesces small shuffle partitions and splits
-    skewed join partitions at run time.
+    skewed join partitions at run time. Streams keep their state in RocksDB, on disk rather than in
+    the executors' heap, because every score id ever seen stays in it.
     """
     spark.conf.set("spark.sql.session.timeZone", "UTC")
     spark.conf.set("spark.sql.adaptive.enabled", "true")
     spark.conf.set("spark.sql.adaptive.skewJoin.enabled", "true")
     spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
+    spark.conf.set(STATE_STORE_CONF, "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider")
     return spark
 
 
@@ -58,12 +60,3 @@ def output_root(spark: SparkSession) -> str:
 def fresh_location(spark: SparkSession, name: str) -> str:
     """A new, unused folder under the output root, for one run of a job."""
     return f"{output_root(spark)}/{name}-{uuid.uuid4().hex[:12]}"
-
-
-def local_path(path: str) -> str:
-    """Strip a ``file:`` scheme so Python file APIs can use a local checkpoint path."""
-    if path.startswith("file:"):
-        path = path[5:]
-        while path.startswith("//"):
-            path = path[1:]
-    return os.path.abspath(path)

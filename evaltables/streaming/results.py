@@ -11,7 +11,7 @@ from ..plans.refresh import read_keyed_or_empty
 from ..sources.tables import PROFILES, STAGED_SCHEMA
 
 
-def read_staged_stream(spark: SparkSession, folders: dict[str, str], files_per_trigger: int = 1) -> DataFrame:
+def read_staged_stream(spark: SparkSession, folders: dict[str, str], files_per_trigger: int = 100) -> DataFrame:
     """Both profiles' staged rows as one stream with a ``profile`` column."""
     parts = [
         spark.readStream.schema(STAGED_SCHEMA).option("maxFilesPerTrigger", files_per_trigger).parquet(folder)
