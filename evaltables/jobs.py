@@ -458,7 +458,7 @@ def _generated(spark, folder, profile: str):
     i = Inputs(spark, folder)
     names = checks.pool_name_list(i.pool())
     rows = generate.generate_results(i.suites(), i.settings()[profile], names, seed=42)
-    store.append_evals(generate.as_staged(rows), f"{_tables(spark, folder)}/generated_{profile}")
+    store.append_evals(generate.as_staged(rows), fresh_location(spark, f"generated_{profile}"))  # a new table each run
     return rows
 
 

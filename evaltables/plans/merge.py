@@ -10,7 +10,7 @@ in any order, or a batch twice, gives the same table.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators.reports import utc_date
@@ -47,16 +47,20 @@ def merge_keyed(rows: DataFrame) -> DataFrame:
                          F.array_sort("batch_ids").alias("batch_ids"), "window_date")
 
 
+def _same_dates(incoming: DataFrame) -> Column:
+    """Filter on the incoming rows' dates, at most one value a calendar day, so that only these are read."""
+    dates = [r[0] for r in incoming.select("window_date").distinct().collect()]
+    same = F.col("window_date").isin([d for d in dates if d is not None])
+    return same | F.col("window_date").isNull() if None in dates else same
+
+
 def merge_into(staged: DataFrame, location: str) -> DataFrame:
     """Upserts staged rows of one profile into the keyed table at ``location``; returns the table."""
     spark = staged.sparkSession
     checkpoint_root(spark)
     incoming = _incoming(staged)
     if _exists(spark, location):
-        existing = read_keyed(spark, location).join(
-            incoming.select("window_date").distinct(), "window_date", "left_semi"
-        )
-        combined = existing.unionByName(incoming)
+        combined = read_keyed(spark, location).where(_same_dates(incoming)).unionByName(incoming)
     else:
         combined = incoming
     # Materialise before overwriting: the new rows must not be read from files being replaced.

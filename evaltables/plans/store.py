@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.payload import parse_variant
+from ..session import fresh_location
 
 RESULTS_SCHEMA = (
     "id bigint, batch_id bigint, suite_id bigint, type string, eval_model string, "
@@ -44,9 +45,15 @@ def read_evals(spark: SparkSession, location: str) -> DataFrame:
     return spark.read.schema(RESULTS_SCHEMA).parquet(location)
 
 
-def reset_table(spark: SparkSession, name: str) -> None:
-    """Unregisters a catalog table before it is regenerated (its files are left to the caller)."""
+def reset_table(spark: SparkSession, name: str) -> str:
+    """Gives a catalog table a new, empty folder before it is regenerated; returns that folder.
+
+    The old files stay where they are, for their owner to keep or delete, and no longer belong to the table.
+    """
     spark.sql(f"DROP TABLE IF EXISTS {name}")
+    location = fresh_location(spark, name)
+    create_table(spark, location, name)
+    return location
 
 
 def conform_rows(staged: DataFrame) -> DataFrame:
@@ -58,7 +65,7 @@ def conform_rows(staged: DataFrame) -> DataFrame:
 
 
 def max_id(spark: SparkSession, location: str) -> int:
-    """Largest id in the table (0 when empty); Parquet footers answer this without a full scan."""
+    """Largest id in the table (0 when empty), from a scan of the id column alone."""
     row = read_evals(spark, location).agg(F.max("id")).collect()[0][0]
     return int(row or 0)
 
