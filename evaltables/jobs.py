@@ -1,4 +1,4 @@
-"""Ready-to-run jobs: one function per query, each taking ``(spark, folder)``.
+"""Ready-to-run jobs: one function per query, each taking ``(spark, folder)`` and, for some, options.
 
 ``folder`` holds the input tables as ``<folder>/<table>.parquet``. Each job reads what it needs
 with declared schemas and returns a lazy DataFrame; the caller picks the action. Jobs that write
@@ -9,11 +9,13 @@ from __future__ import annotations
 
 import hashlib
 import os
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from . import plans
+from .functions.payload import entries, parse_payload, stored_winner
 from .operators import checks, generate, learning, ratings, reports, results, rollup, scores
 from .operators.profiles import load_settings
 from .plans import load, merge, quarantine, refresh, store
@@ -98,14 +100,14 @@ def daily_counts(spark, folder):
     return reports.daily_counts(Inputs(spark, folder).staged())
 
 
-def window_type_listing(spark, folder):
+def window_type_listing(spark, folder, n: int = 20):
     """First ``n`` rows per profile by window start, type (code point order), suite and batch."""
-    return reports.window_type_listing(Inputs(spark, folder).staged())
+    return reports.window_type_listing(Inputs(spark, folder).staged(), n)
 
 
-def preview(spark, folder):
+def preview(spark, folder, n: int = 3):
     """Any ``n`` complete rows per profile. A plain limit per profile: no sort, no full scan."""
-    return reports.preview(Inputs(spark, folder).staged())
+    return reports.preview(Inputs(spark, folder).staged(), n)
 
 
 def time_gaps(spark, folder):
@@ -118,9 +120,9 @@ def window_hours(spark, folder):
     return reports.window_hours(Inputs(spark, folder).staged())
 
 
-def window_lookup(spark, folder):
+def window_lookup(spark, folder, ts: str = "2025-12-15 00:00:00"):
     """Every row whose window starts exactly at ``ts`` (UTC), ordered by profile, suite and type."""
-    return reports.window_lookup(Inputs(spark, folder).staged())
+    return reports.window_lookup(Inputs(spark, folder).staged(), datetime.fromisoformat(ts))
 
 
 def duplicate_results(spark, folder):
@@ -183,10 +185,13 @@ def check_challenge_winner(spark, folder):
     return checks.check_challenge_winner(Inputs(spark, folder).challenge())
 
 
-def check_score_bounds(spark, folder):
-    """Every payload entry outside ``score_min <= min <= avg <= max <= score_max`` or with std < 0."""
+def check_score_bounds(spark, folder, strict: bool = False):
+    """Every payload entry outside ``score_min <= min <= avg <= max <= score_max`` or with std < 0.
+
+    With ``strict``, an average equal to the minimum or maximum is reported too.
+    """
     i = Inputs(spark, folder)
-    return checks.check_score_bounds(i.staged(), i.settings())
+    return checks.check_score_bounds(i.staged(), i.settings(), strict)
 
 
 def check_domains(spark, folder):
@@ -342,9 +347,9 @@ def judge_drift(spark, folder):
     return scores.judge_drift(Inputs(spark, folder).scores())
 
 
-def hardest_items(spark, folder):
+def hardest_items(spark, folder, top: int = 10, min_scores: int = 3):
     """Per suite, the ``top`` items with the lowest mean score among items with enough scores."""
-    return scores.hardest_items(Inputs(spark, folder).scores())
+    return scores.hardest_items(Inputs(spark, folder).scores(), top, min_scores)
 
 
 def late_scores(spark, folder):
@@ -362,9 +367,9 @@ def approx_distinct_items(spark, folder):
     return scores.approx_distinct_items(Inputs(spark, folder).scores())
 
 
-def sample_scores_for_audit(spark, folder):
+def sample_scores_for_audit(spark, folder, seed: int = 42, rate: float = 0.01):
     """A repeatable Bernoulli sample of distinct scores: the choice depends only on seed and score_id."""
-    return scores.sample_scores_for_audit(Inputs(spark, folder).scores())
+    return scores.sample_scores_for_audit(Inputs(spark, folder).scores(), seed, rate)
 
 
 def score_rollup(spark, folder):
@@ -397,17 +402,17 @@ def _tables(spark, folder: str) -> str:
     return f"{output_root(spark)}/{digest}"
 
 
-def load_current_results(spark, folder):
-    """Appends every staged current row to the current results table; returns the appended rows."""
+def load_current_results(spark, folder, table: str = ""):
+    """Appends every staged current row to the results table in folder ``table``; returns the appended rows."""
     i = Inputs(spark, folder)
-    _, appended = load.load_results(i.current(), f"{_tables(spark, folder)}/current_results")
+    _, appended = load.load_results(i.current(), table or f"{_tables(spark, folder)}/current_results")
     return appended
 
 
-def load_challenge_results(spark, folder):
-    """Appends every staged challenge row to the challenge results table; returns the appended rows."""
+def load_challenge_results(spark, folder, table: str = ""):
+    """Appends every staged challenge row to the results table in folder ``table``; returns the appended rows."""
     i = Inputs(spark, folder)
-    _, appended = load.load_results(i.challenge(), f"{_tables(spark, folder)}/challenge_results")
+    _, appended = load.load_results(i.challenge(), table or f"{_tables(spark, folder)}/challenge_results")
     return appended
 
 
@@ -454,22 +459,26 @@ def daily_refresh(spark, folder):
     return refresh.daily_refresh(i.staged(), i.settings(), i.pool(), where)
 
 
-def _generated(spark, folder, profile: str):
+def _generated(spark, folder, profile: str, seed: int, table: str):
     i = Inputs(spark, folder)
     names = checks.pool_name_list(i.pool())
-    rows = generate.generate_results(i.suites(), i.settings()[profile], names, seed=42)
-    store.append_evals(generate.as_staged(rows), fresh_location(spark, f"generated_{profile}"))  # a new table each run
-    return rows
+    rows = generate.generate_results(i.suites(), i.settings()[profile], names, seed)
+    location = table or fresh_location(spark, f"generated_{profile}")  # a new table each run
+    if store._exists(spark, location):
+        raise ValueError(f"{location} exists; generated rows go to a new table")
+    store.append_evals(generate.as_staged(rows), location)
+    stored = parse_payload(store.read_evals(spark, location))
+    return stored.select("*", entries().alias("eval"), stored_winner().alias("win_model"))
 
 
-def generate_current_table(spark, folder):
-    """Writes and returns a repeatable sample current-profile table (seed 42)."""
-    return generate.current_view(_generated(spark, folder, "current"))
+def generate_current_table(spark, folder, seed: int = 42, table: str = ""):
+    """Writes a repeatable sample current-profile table to the new folder ``table`` and reads it back."""
+    return generate.current_view(_generated(spark, folder, "current", seed, table))
 
 
-def generate_challenge_table(spark, folder):
-    """Writes and returns a repeatable sample challenge table with rule winners (seed 42)."""
-    return generate.challenge_view(_generated(spark, folder, "challenge"))
+def generate_challenge_table(spark, folder, seed: int = 42, table: str = ""):
+    """Writes a repeatable sample challenge table with rule winners to the new folder ``table`` and reads it back."""
+    return generate.challenge_view(_generated(spark, folder, "challenge", seed, table))
 
 
 # --- ratings and models ---------------------------------------------------------------------

@@ -191,30 +191,39 @@ def check_challenge_winner(challenge: DataFrame) -> DataFrame:
     )
 
 
-def entry_scores_ordered(e: Column, settings: dict[str, ProfileSettings]) -> Column:
-    """All four statistics present and ``score_min <= min <= avg <= max <= score_max``."""
+def entry_scores_ordered(e: Column, settings: dict[str, ProfileSettings], strict: bool = False) -> Column:
+    """All four statistics present and ``score_min <= min <= avg <= max <= score_max``.
+
+    With ``strict``, ``avg`` must lie truly between ``min`` and ``max``.
+    """
     lo, hi = setting(settings, "score_min"), setting(settings, "score_max")
     ok = (
         e["min"].isNotNull() & e["avg"].isNotNull() & e["max"].isNotNull() & e["std"].isNotNull()
         & (lo <= e["min"]) & (e["min"] <= e["avg"]) & (e["avg"] <= e["max"]) & (e["max"] <= hi)
     )
+    if strict:
+        ok = ok & (e["min"] < e["avg"]) & (e["avg"] < e["max"])
     return F.coalesce(ok, F.lit(False))
 
 
-def entry_bounds_ok(e: Column, settings: dict[str, ProfileSettings]) -> Column:
+def entry_bounds_ok(e: Column, settings: dict[str, ProfileSettings], strict: bool = False) -> Column:
     """The score-bounds check: ordered statistics on the scale and a non-negative spread."""
-    return entry_scores_ordered(e, settings) & F.coalesce(e["std"] >= 0, F.lit(False))
+    return entry_scores_ordered(e, settings, strict) & F.coalesce(e["std"] >= 0, F.lit(False))
 
 
-def check_score_bounds(staged: DataFrame, settings: dict[str, ProfileSettings]) -> DataFrame:
-    """Every payload entry outside ``score_min <= min <= avg <= max <= score_max`` or with std < 0."""
+def check_score_bounds(staged: DataFrame, settings: dict[str, ProfileSettings], strict: bool = False) -> DataFrame:
+    """Every payload entry outside ``score_min <= min <= avg <= max <= score_max`` or with std < 0.
+
+    With ``strict``, an average equal to the minimum or maximum is reported too. By default it is not:
+    a model with a single score has all three equal.
+    """
     parsed = parse_payload(staged).where("payload_ok")
     # The outer form keeps Spark from inferring a non-empty filter that would parse the JSON again.
     flat = parsed.select(
         "profile", "batch_id", "suite_id", "type", "test_set_from",
         F.posexplode_outer(entries()).alias("pos", "e"),
     ).where(F.col("pos").isNotNull())
-    return flat.where(~entry_bounds_ok(F.col("e"), settings)).select(
+    return flat.where(~entry_bounds_ok(F.col("e"), settings, strict)).select(
         "profile", "batch_id", "suite_id", "type", "test_set_from", F.col("pos").cast("int"),
         F.col("e.model_name").alias("model_name"), F.col("e.min").alias("min"),
         F.col("e.avg").alias("avg"), F.col("e.max").alias("max"), F.col("e.std").alias("std"),

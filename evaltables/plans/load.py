@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..session import checkpoint_root
-from .store import RESULTS_SCHEMA, _exists, append_evals, conform_rows, max_id, assign_ids
+from .store import RESULTS_SCHEMA, STORED_COLUMNS, _exists, append_evals, assign_ids, conform_rows
 
 COMMIT_SCHEMA = "profile string, batch_id bigint"
 BATCH_KEY = ["batch_id", "suite_id", "test_set_from", "type"]
@@ -38,11 +38,9 @@ def pending_rows(staged: DataFrame, profile: str, log_location: str) -> DataFram
 
 def write_batches(pending: DataFrame, location: str) -> None:
     """Writes each pending batch into its own partition folder, replacing any earlier attempt."""
-    spark = pending.sparkSession
-    base = max_id(spark, location) if _exists(spark, location) else 0
-    rows = assign_ids(conform_rows(pending), base).select(*[c.split()[0] for c in RESULTS_SCHEMA.split(", ")])
+    rows, _, _ = assign_ids(conform_rows(pending), location)
     (
-        rows.repartitionByRange("batch_id", "suite_id", "test_set_from").write.mode("overwrite")
+        rows.select(*STORED_COLUMNS).repartitionByRange("batch_id", "suite_id", "test_set_from").write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic").partitionBy("batch_id").parquet(location)
     )
 

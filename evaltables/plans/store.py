@@ -8,11 +8,11 @@ order and scans filtered by type or time skip whole files and row groups.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..functions.payload import parse_variant
-from ..session import fresh_location
+from ..session import checkpoint_root, fresh_location
 
 RESULTS_SCHEMA = (
     "id bigint, batch_id bigint, suite_id bigint, type string, eval_model string, "
@@ -20,10 +20,7 @@ RESULTS_SCHEMA = (
     "payload_ok boolean, created_at timestamp"
 )
 
-RESULT_COLUMNS = [
-    "id", "suite_id", "type", "eval_model", "test_set_from", "test_set_to", "test_set_size",
-    "created_at", "win_model", "n_entries", "payload_ok",
-]
+STORED_COLUMNS = [c.split()[0] for c in RESULTS_SCHEMA.split(", ")]
 
 
 def _exists(spark: SparkSession, location: str) -> bool:
@@ -70,13 +67,39 @@ def max_id(spark: SparkSession, location: str) -> int:
     return int(row or 0)
 
 
-def assign_ids(rows: DataFrame, above: int) -> DataFrame:
-    """Adds ids unique across the batch and larger than ``above``.
+def reserve_ids(spark: SparkSession, location: str, n: int) -> int:
+    """Sets ``n`` ids of the table aside and returns the largest id below them.
 
-    ``monotonically_increasing_id`` is computed where the rows are read, before any shuffle, so a
-    recomputed task assigns the same ids; no global sort or single-task numbering is needed.
+    The table's ``_ids`` folder logs the largest id of every reservation, so stored rows are read only
+    for a table that has no log yet. An append that fails afterwards leaves a gap, never a repeated id.
     """
-    return rows.withColumn("id", F.lit(above + 1) + F.monotonically_increasing_id())
+    log = f"{location}/_ids"
+    if _exists(spark, log):
+        below = spark.read.schema("last bigint").parquet(log).agg(F.max("last")).first()[0]
+    else:
+        below = max_id(spark, location) if _exists(spark, location) else 0
+    spark.range(1).select(F.lit(below + n).cast("long").alias("last")).write.mode("append").parquet(log)
+    return below
+
+
+def assign_ids(rows: DataFrame, location: str) -> tuple[DataFrame, int, int]:
+    """Adds consecutive ids above the table's largest; returns the rows, the largest id before, and their count.
+
+    Rows are numbered within their partition and shifted by the rows of the partitions before it, so
+    there is no global sort. They are checkpointed first, so a recomputed task assigns the same ids.
+    The shifts, which are broadcast, are two numbers for each partition.
+    """
+    spark = rows.sparkSession
+    checkpoint_root(spark)
+    part, place = F.shiftright("place", 33), F.col("place").bitwiseAND(F.lit((1 << 33) - 1))
+    placed = rows.withColumn("place", F.monotonically_increasing_id()).checkpoint(eager=True)
+    sizes = placed.groupBy(part.alias("part")).agg(F.count(F.lit(1)).alias("size"))
+    earlier = Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
+    shifts = sizes.select("part", "size", F.coalesce(F.sum("size").over(earlier), F.lit(0)).alias("shift"))
+    n = int(sizes.agg(F.coalesce(F.sum("size"), F.lit(0))).first()[0])
+    below = reserve_ids(spark, location, n)
+    numbered = placed.withColumn("part", part).join(F.broadcast(shifts), "part")
+    return numbered.withColumn("id", below + 1 + F.col("shift") + place).drop("part", "size", "shift", "place"), below, n
 
 
 def layout_by_type(rows: DataFrame) -> DataFrame:
@@ -88,16 +111,14 @@ def append_evals(staged: DataFrame, location: str, name: str | None = None) -> t
     """Appends staged rows to the results table; returns (rows appended, the appended rows).
 
     Appends are not idempotent: loading the same rows again adds them again with new ids.
-    Single-writer: concurrent appends to one table could both read the same largest id.
+    Single-writer: concurrent appends to one table could both reserve the same ids.
     """
     spark = staged.sparkSession
     create_table(spark, location, name)
-    base = max_id(spark, location)
-    rows = assign_ids(conform_rows(staged), base).select(*[c.split()[0] for c in RESULTS_SCHEMA.split(", ")])
-    obs = Observation("append")
-    layout_by_type(rows).observe(obs, F.count(F.lit(1)).alias("rows")).write.mode("append").parquet(location)
-    appended = read_evals(spark, location).where(F.col("id") > base)
-    return int(obs.get["rows"]), result_view(appended)
+    rows, below, n = assign_ids(conform_rows(staged), location)
+    layout_by_type(rows.select(*STORED_COLUMNS)).write.mode("append").parquet(location)
+    appended = read_evals(spark, location).where(F.col("id").between(below + 1, below + n))
+    return n, result_view(appended)
 
 
 def result_view(stored: DataFrame) -> DataFrame:
