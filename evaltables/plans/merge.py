@@ -30,6 +30,10 @@ def read_keyed(spark: SparkSession, location: str) -> DataFrame:
     return spark.read.schema(KEYED_SCHEMA).parquet(location)
 
 
+def read_keyed_or_empty(spark: SparkSession, location: str) -> DataFrame:
+    return read_keyed(spark, location) if _exists(spark, location) else spark.createDataFrame([], KEYED_SCHEMA)
+
+
 def _incoming(staged: DataFrame) -> DataFrame:
     return staged.select(
         *KEY, *VALUE_COLUMNS, F.array("batch_id").alias("batch_ids"),

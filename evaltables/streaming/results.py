@@ -6,8 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from ..plans.merge import keyed_view, merge_into
-from ..plans.refresh import read_keyed_or_empty
+from ..plans.merge import keyed_view, merge_into, read_keyed_or_empty
 from ..sources.tables import PROFILES, STAGED_SCHEMA
 
 
