@@ -61,8 +61,10 @@ class WordCounts(dict):
         self.ranks, self.prefix, self.joined = ranks, prefix, joined
 
     def __missing__(self, word: str) -> int:
-        if len(word) > 1 and word[-2:] not in self.joined:  # no piece spans the last two characters
-            count = self[word[:-1]] + merged_count(word[-1], self.ranks)
+        cuts = [i for i in range(1, len(word)) if word[i - 1 : i + 1] not in self.joined]
+        if cuts:  # no piece spans these places, so the parts between them merge on their own
+            parts = (word[a:b] for a, b in zip(cuts, [*cuts[1:], len(word)]))
+            count = self[word[: cuts[0]]] + sum(merged_count(part, self.ranks) for part in parts)
         else:
             count = merged_count(self.prefix + word, self.ranks)
         if len(word) <= 64:

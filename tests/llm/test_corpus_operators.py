@@ -118,6 +118,18 @@ def test_token_counts(docs, empty):
     assert token_counts.count_tokens(empty, path).count() == 0
 
 
+def test_token_counts_of_long_runs_without_spaces():
+    import sentencepiece
+
+    with open(vocabulary("piece_bpe_32k.model"), "rb") as f:
+        data = f.read()
+    model, counter, rng = sentencepiece.SentencePieceProcessor(model_proto=data), token_counts.TokenCounter(data), random.Random(2)
+    for alphabet in ("0123456789", [chr(c) for c in range(0x4E00, 0x9FA5)], "ab1,.漢字"):
+        text = "".join(rng.choices(alphabet, k=3000))
+        for t in (text, f"a {text}\n{text}", f"  {text}"):
+            assert counter.count(t) == len(model.encode(t))
+
+
 def test_benchmark_overlap(spark, docs, empty):
     items = [(1, ROWS[11][1][100:400]), (10, "ONE"), (2, "Two, words!"), (3, None), (4, "..."), (None, "x1 of")]
     benchmark = spark.createDataFrame(items, "item_id int, text string")
