@@ -20,6 +20,7 @@ from .texts import text_of
 
 ORDER = 3  # bytes of context
 START = b"\n" * ORDER  # what stands before a text
+LETTER = r"\p{L}"
 WINDOW = 1 << 19  # bytes scored at a time, so memory doesn't follow the length of a text
 
 
@@ -176,14 +177,16 @@ def identify(docs: DataFrame, learn_from: Column, max_docs: int = 2000) -> DataF
             yield pd.DataFrame({"lang_pred": lang, "score": score})
 
     predicted = F.pandas_udf(predict, "lang_pred string, score double")
-    text = F.when(F.col("text").rlike(r"\p{L}"), F.col("text").cast("binary"))
+    text = F.when(F.col("text").rlike(LETTER), F.col("text").cast("binary"))
     return docs.withColumn("_predicted", predicted(text)).select(*(F.col(f"`{c}`") for c in docs.columns), "_predicted.*")
 
 
 def keep_identified(docs: DataFrame, max_docs: int = 2000) -> DataFrame:
     """The rows of ``docs`` with a recognisable language, with all their columns.
 
-    Learns from every labelled row. Texts that are null or have no letter go.
+    Learns from every labelled row. Texts that are null or have no letter go. Without any labelled
+    row no text can be told from another by its language, so all texts with a letter stay.
     """
     rows = docs.select("doc_id", "text", "lang", F.struct(*(F.col(f"`{c}`") for c in docs.columns)).alias("row"))
-    return identify(rows, F.lit(True), max_docs).filter("lang_pred != 'und'").select("row.*")
+    known = (F.col("lang_pred") != "und") | F.col("text").rlike(LETTER)
+    return identify(rows, F.lit(True), max_docs).filter(known).select("row.*")

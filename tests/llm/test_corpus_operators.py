@@ -272,6 +272,9 @@ def test_language_of_held_out_texts(spark, docs, empty):
         assert r["lang_pred"] == ("und" if r["doc_id"] >= 300 else "ab"[r["doc_id"] % 2])
         assert 0 <= r["score"] <= 1
     assert language.keep_identified(docs).columns == docs.columns
+    unlabelled = docs.withColumn("lang", F.lit(None).cast("string"))
+    with_letters = sorted(str(i) for i, t, *_ in ROWS if any(c.isalpha() for c in t or ""))
+    assert sorted(str(r["doc_id"]) for r in language.keep_identified(unlabelled).collect()) == with_letters
     assert language.identify(docs, F.lit(False)).filter("lang_pred != 'und'").count() == 0
     assert language.identify(empty, F.lit(True)).count() == 0
 
