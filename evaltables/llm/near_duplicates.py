@@ -5,7 +5,8 @@ of their sets reaches the threshold. Every set gets a MinHash signature. A tree
 documents: each node picks one or two signature positions at random, and documents with the same
 token there go on together. Similar sets agree often and keep meeting; others part within a step or
 two. Nodes that have become small are compared exhaustively. Independent trees repeat this until a
-pair at the threshold is missed about once in ten thousand.
+pair at the threshold is missed about once in ten thousand. Sets that stay in large nodes for longer
+may part at more steps, so they get more trees.
 
 Signatures only suggest links. Each link is confirmed on the full shingle sets, and only links that
 connect a group are kept, so a group of many near copies costs rows in proportion to its size.
@@ -14,6 +15,7 @@ connect a group are kept, so a group of many near copies costs rows in proportio
 from __future__ import annotations
 
 import hashlib
+import math
 from collections.abc import Callable, Iterator
 
 import numpy as np
@@ -25,6 +27,7 @@ from .texts import staged, text_key, text_of
 
 POSITIONS = 128  # tokens in a signature
 LIKELY = 0.15  # four standard errors of a similarity estimated from a signature
+SHALLOW = 3  # steps within which most sets reach a small node
 BASE = np.uint64(0x9E3779B97F4A7C15)
 SPACES = np.isin(np.arange(256), [9, 10, 11, 12, 13, 32])
 _SEEDS = np.random.default_rng(7).integers(1, 2**63, (2, POSITIONS, 1), dtype=np.uint64) | np.uint64(1)
@@ -126,31 +129,56 @@ def branch(frontier: DataFrame, threshold: float) -> DataFrame:
     return frontier.select("node", "id", "signature").mapInArrow(run, "node bigint, id bigint")
 
 
+def trees_needed(threshold: float, depth: int, missed: float) -> int:
+    """Trees after which a pair at the threshold has parted within ``depth`` steps of each with chance ``missed``.
+
+    The share of positions where the two signatures agree scatters around the similarity, and every
+    tree works on the same signatures, so the chance is averaged over that share.
+    """
+    agreeing = np.arange(1, POSITIONS + 1)
+    chance = np.array([math.comb(POSITIONS, k) * threshold**k * (1 - threshold) ** (POSITIONS - k) for k in agreeing.tolist()])
+    second, meet = min(1.0, 1 / threshold - 1), np.ones(POSITIONS)
+    for _ in range(depth):
+        part = 1 - agreeing / POSITIONS * meet
+        meet = 1 - part * (1 - second + second * part)
+    trees = 1
+    while chance @ (1 - meet) ** trees > missed:
+        trees += 1
+    return trees
+
+
 def small_nodes(
-    sets: DataFrame, threshold: float, trees: int, limit: int, depth: int, broadcast_rows: int
+    sets: DataFrame, threshold: float, missed: float, limit: int, depth: int, broadcast_rows: int
 ) -> DataFrame:
-    """Branch all trees until nodes have at most ``limit`` sets; returns each distinct list ``ids``.
+    """Branch trees until nodes have at most ``limit`` sets; returns each distinct list ``ids``.
 
-    Nodes that are still larger after ``depth`` steps are cut into blocks, and every two blocks are
-    compared, so that no pair is left out.
+    The first trees hold all sets, and are enough for sets that reach small nodes in ``SHALLOW`` steps.
+    The others go through further trees, as many as the longest way to a small node calls for. Nodes
+    that are still larger after ``depth`` steps are cut into blocks, and every two blocks are compared,
+    so that no pair is left out.
     """
-    frontier = sets.withColumn("node", F.explode(F.sequence(F.lit(1), F.lit(trees)).cast("array<bigint>")))
-    small = []
-    for step in range(depth):
-        rows = staged(branch(frontier, threshold), "branches")
-        sizes = staged(rows.groupBy("node").count().filter("count > 1"), "sizes")
-        small.append(rows.join(sizes.filter(F.col("count") <= limit), "node").select("node", "id"))
-        large = sizes.filter(F.col("count") > limit)
-        if large.isEmpty():
-            break
-        left = rows.join(large, "node")
-        if step == depth - 1:
-            blocks = F.ceil(F.col("count") * 2 / limit).cast("int")
-            own, k = F.pmod(F.xxhash64("id"), blocks), F.explode(F.sequence(F.lit(0), blocks - 1))
-            pairs = left.withColumn("own", own).withColumn("k", k)
-            small.append(pairs.select(F.xxhash64("node", F.least("own", "k"), F.greatest("own", "k")).alias("node"), "id"))
-        else:
-            frontier = sets.join(_small(left.select("node", "id"), broadcast_rows), "id")
+    small, roots, planted, reached = [], sets, 0, min(SHALLOW, depth)
+    while planted < (trees := trees_needed(threshold, reached, missed)):
+        frontier = roots.withColumn("node", F.explode(F.sequence(F.lit(planted + 1), F.lit(trees)).cast("array<bigint>")))
+        for step in range(1, depth + 1):
+            rows = staged(branch(frontier, threshold), "branches")
+            sizes = staged(rows.groupBy("node").count().filter("count > 1"), "sizes")
+            small.append(rows.join(sizes.filter(F.col("count") <= limit), "node").select("node", "id"))
+            large = sizes.filter(F.col("count") > limit)
+            if large.isEmpty():
+                break
+            left = rows.join(large, "node")
+            if step == depth:
+                blocks = F.ceil(F.col("count") * 2 / limit).cast("int")
+                own, k = F.pmod(F.xxhash64("id"), blocks), F.explode(F.sequence(F.lit(0), blocks - 1))
+                pairs = left.withColumn("own", own).withColumn("k", k)
+                small.append(pairs.select(F.xxhash64("node", F.least("own", "k"), F.greatest("own", "k")).alias("node"), "id"))
+            else:
+                left = _small(left.select("node", "id"), broadcast_rows)
+                frontier = sets.join(left, "id")
+                if step == SHALLOW and not planted:
+                    roots = sets.join(_small(left.select("id").distinct(), broadcast_rows), "id")
+        planted, reached = trees, max(reached, step)
     lists = small[0]
     for more in small[1:]:
         lists = lists.unionByName(more)
@@ -264,12 +292,13 @@ def connected_components(links: DataFrame) -> DataFrame:
 
 
 def near_duplicates(
-    docs: DataFrame, threshold: float = 0.75, shingle_words: int = 5, trees: int = 10,
+    docs: DataFrame, threshold: float = 0.75, shingle_words: int = 5, missed: float = 1e-4,
     node_limit: int = 2000, max_depth: int = 12, broadcast_rows: int = 1_000_000,
 ) -> DataFrame:
     """Per row of ``docs``, the group of near duplicates it belongs to.
 
-    Words lie between ASCII white space, lower-cased in A-Z. ``threshold`` has two decimals. Returns
+    Words lie between ASCII white space, lower-cased in A-Z. ``threshold`` has two decimals;
+    ``missed`` is the accepted chance that a link at the threshold is not found. Returns
     ``doc_id``, ``n_shingles``, ``component_id`` (smallest ``doc_id`` reachable over links, itself
     included), ``kept`` (whether the row is that document) and ``text_key`` (for joining back to texts). A text without words has an empty set
     and no links. Rows with a null id take part in links but never name a group that has an id;
@@ -283,7 +312,7 @@ def near_duplicates(
         ).select(F.monotonically_increasing_id().alias("id"), "*"), "sets",
     )
     signatures = sets.select("id", "signature")
-    lists = staged(small_nodes(signatures, threshold, trees, node_limit, max_depth, broadcast_rows), "nodes")
+    lists = staged(small_nodes(signatures, threshold, missed, node_limit, max_depth, broadcast_rows), "nodes")
     likely = staged(
         within_lists(lists, signatures.withColumnRenamed("signature", "data"), likely_groups(threshold), broadcast_rows).distinct(),
         "likely",

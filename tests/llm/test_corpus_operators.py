@@ -258,6 +258,28 @@ def test_near_duplicates(docs, empty):
     assert near_duplicates.near_duplicates(empty).count() == 0
 
 
+def test_near_copies_of_one_original(spark):
+    """Many texts that each share three quarters of their shingles with one original, and less with each other."""
+    rng = random.Random(11)
+    original = [f"w{i}" for i in range(109)]
+    places = set()
+    while len(places) < 4000:
+        a, b, c = sorted(rng.sample(range(4, 105), 3))
+        if b - a >= 5 and c - b >= 5:
+            places.add((a, b, c))
+    rows = [(0, " ".join(original))]
+    for i, changed in enumerate(sorted(places), 1):
+        words = original.copy()
+        for k in changed:
+            words[k] = f"x{i}"
+        rows.append((i, " ".join(words)))
+    copies = spark.createDataFrame(rows, "doc_id bigint, text string").repartition(8)
+    sets = near_duplicates.shingle_documents(copies, 5).select(F.col("doc_id").alias("id"), "signature")
+    lists = near_duplicates.small_nodes(sets, 0.75, 1e-4, 400, 12, 1_000_000)
+    met = lists.filter(F.array_contains("ids", F.lit(0).cast("bigint"))).select(F.explode("ids")).distinct().count()
+    assert met >= len(rows) - 4
+
+
 def test_language_of_held_out_texts(spark, docs, empty):
     rng = random.Random(5)
     parts = {"a": ["th", "ing", "er", "an"], "b": ["sch", "ung", "ei", "ü"]}
