@@ -25,14 +25,17 @@ def parse_variant(text: Column | str, strict: bool = False) -> Column:
     Lenient (default): null when the text is null or not one valid JSON document. Strict: invalid
     text fails the job, for loads that must stop on a malformed delivery rather than load it as bad.
 
-    The parser stops at the end of a document and ignores what follows. Read as the only element of
-    a list, a text with anything after its document is invalid or has a second element.
+    The parser stops at the end of a document and ignores what follows, so the text is read inside a
+    list and inside an object. Text after the document can close or continue one of them, never both.
     """
     col = F.col(text) if isinstance(text, str) else text
+    in_list = F.try_parse_json(F.concat(F.lit("["), col, F.lit("]")))
+    in_object = F.json_object_keys(F.concat(F.lit('{"document":'), col, F.lit("}")))
+    variant = F.when(in_object.isNotNull(), F.try_variant_get(in_list, "$[0]", "variant"))
     if strict:
-        return F.parse_json(col)
-    alone = F.try_parse_json(F.concat(F.lit("["), col, F.lit("]")))
-    return F.when(F.try_variant_get(alone, "$[1]", "variant").isNull(), F.try_variant_get(alone, "$[0]", "variant"))
+        malformed = F.when(col.isNotNull(), F.raise_error(F.concat(F.lit("malformed JSON: "), F.substring(col, 1, 200))))
+        return F.coalesce(variant, malformed)
+    return variant
 
 
 def typed_payload(variant: Column | str) -> Column:
@@ -73,11 +76,12 @@ def parse_payload(df: DataFrame, text: str = "eval_json", keep_variant: bool = F
             "payload", typed_payload("payload_variant")
         )
         return out if keep_variant else out.drop("payload_variant")
-    # As a field of an outer object, text after the document makes the whole unreadable.
+    # Read as a field of an outer object and counted as an element of a list: see parse_variant.
     whole = F.concat(F.lit('{"document":'), F.col(text), F.lit("}"))
+    alone = F.json_array_length(F.concat(F.lit("["), F.col(text), F.lit("]"))) == 1
     raw = F.from_json(whole, _READER_DDL, _READER_OPTIONS)
     out = df.select("*", F.explode_outer(F.array(raw)).alias("payload_read"))
-    unread = F.col(f"payload_read.{UNREADABLE_FIELD}").isNotNull()
+    unread = F.col(f"payload_read.{UNREADABLE_FIELD}").isNotNull() | ~F.coalesce(alone, F.lit(False))
     ok = F.col(text).isNotNull() & (~unread | parse_variant(text).isNotNull())
     typed = F.when(~unread, F.struct(F.col("payload_read.document.win_model").alias("win_model"),
                                       F.col("payload_read.document.eval").alias("eval")))

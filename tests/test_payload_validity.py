@@ -18,6 +18,15 @@ CASES = [
     (GOOD + " done", False),
     (GOOD + GOOD, False),
     (GOOD + ", " + GOOD, False),
+    (GOOD + "}", False),
+    (GOOD + "} done", False),
+    (GOOD + ', "x": 1', False),
+    (GOOD + ', "x": 1}', False),
+    (GOOD + "]", False),
+    (GOOD + "], done", False),
+    (GOOD + ", 1]", False),
+    ("[1, 2]]", False),
+    ("4}", False),
     ("", False),
     ("  ", False),
     (None, False),
@@ -43,3 +52,14 @@ def test_stored_variants_are_typed_like_text(rows):
     key = lambda df: [(r["payload_ok"], r["payload"]) for r in parse_payload(df).orderBy("i").collect()]
     assert key(stored)[:3] == key(rows)[:3]
     assert [ok for ok, _ in key(stored)] == [ok for _, ok in CASES]
+
+
+def test_strict_parsing_stops_on_text_after_the_document(spark):
+    def load(text):
+        rows = spark.createDataFrame([(text,)], "eval_json string")
+        return parse_payload(rows, strict=True).collect()
+
+    assert load(GOOD)[0]["payload_ok"] and not load(None)[0]["payload_ok"]
+    for text in (GOOD + "}", GOOD + "]", GOOD + " done"):
+        with pytest.raises(Exception, match="malformed JSON"):
+            load(text)
