@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from ..session import configure
 from . import (
-    benchmark_overlap, exact_duplicates, language, license_scan, line_duplicates, near_duplicates, packing,
+    benchmark_overlap, exact_duplicates, importance, language, license_scan, line_duplicates, near_duplicates, packing,
     sharding, subword_likelihood, token_counts,
 )
 
@@ -88,3 +88,8 @@ def balanced_shards(spark, folder):
 def near_duplicate_groups(spark, folder):
     """Per document, its group of near duplicates: five-word shingles, similarity 0.75 or more."""
     return near_duplicates.near_duplicates(read(spark, folder), 0.75, 5).drop("text_key")
+
+
+def target_like_sample(spark, folder):
+    """Per document, its likeness to the benchmark texts and its place among the tenth drawn by it."""
+    return importance.resample(read(spark, folder), read(spark, folder, "benchmark"), percent=10)

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..session import fresh_location
@@ -53,3 +53,18 @@ def staged(df: DataFrame, name: str) -> DataFrame:
     path = fresh_location(df.sparkSession, name)
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def placed(df: DataFrame, *order: Column) -> DataFrame:
+    """Adds ``place``: 0, 1, 2 and so on in the given order over all rows.
+
+    A distributed sort deals the rows out in order. A row's place is its place within its partition
+    plus the rows of earlier partitions; only these sums, two numbers for each partition, are broadcast.
+    """
+    part, within = F.shiftright("place", 33).alias("part"), F.col("place").bitwiseAND(F.lit((1 << 33) - 1))
+    rows = staged(df.orderBy(*order).withColumn("place", F.monotonically_increasing_id()), "ordered")
+    earlier = Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
+    before = rows.groupBy(part).count().select("part", F.coalesce(F.sum("count").over(earlier), F.lit(0)).alias("before"))
+    return rows.select("*", part).join(F.broadcast(before), "part").select(
+        *(F.col(f"`{c}`") for c in df.columns), (within + F.col("before")).alias("place")
+    )
