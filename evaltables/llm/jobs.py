@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from ..session import configure
 from . import (
     benchmark_overlap, exact_duplicates, importance, language, license_scan, line_duplicates, near_duplicates, packing,
-    sharding, subword_likelihood, token_counts,
+    quality_rules, sharding, subword_likelihood, token_counts,
 )
 
 
@@ -93,3 +93,8 @@ def near_duplicate_groups(spark, folder):
 def target_like_sample(spark, folder):
     """Per document, its likeness to the benchmark texts and its place among the tenth drawn by it."""
     return importance.resample(read(spark, folder), read(spark, folder, "benchmark"), percent=10)
+
+
+def quality_verdicts(spark, folder):
+    """Per document, simple counts of its text and whether it keeps the quality rules."""
+    return quality_rules.judge(read(spark, folder))
