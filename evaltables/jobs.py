@@ -16,9 +16,9 @@ from pyspark.sql import functions as F
 
 from . import plans
 from .functions.payload import entries, parse_payload, stored_winner
-from .operators import checks, generate, learning, ratings, reports, results, rollup, scores
+from .operators import audit, checks, decisions, generate, learning, ratings, reports, results, rollup, scores, validation
 from .operators.profiles import load_settings
-from .plans import load, merge, quarantine, refresh, store
+from .plans import backfill, history, load, merge, quarantine, refresh, samples, store
 from .session import configure, fresh_location, output_root
 from .sources import (
     PROFILES,
@@ -290,6 +290,24 @@ def current_vs_challenge(spark, folder):
     return results.current_vs_challenge(Inputs(spark, folder).staged())
 
 
+def recommend_model_switch(spark, folder):
+    """Per suite and task type: the best other model, and whether to switch to it from the one in use."""
+    i = Inputs(spark, folder)
+    return decisions.recommend_model_switch(i.current(), i.challenge(), checks.pool_names(i.pool()))
+
+
+def backtest_winner_switching(spark, folder):
+    """Per suite and task type: how always using the previous window's winner would have scored."""
+    i = Inputs(spark, folder)
+    return decisions.backtest_winner_switching(i.current(), i.challenge())
+
+
+def audit_results_against_scores(spark, folder):
+    """Per profile and suite: published entries with and without scores, and how far the averages differ."""
+    i = Inputs(spark, folder)
+    return audit.audit_results(i.staged(), i.scores())
+
+
 def score_anomalies(spark, folder):
     """Current results more than 3 deviations from the model's mean over the previous 7 days."""
     return results.score_anomalies(Inputs(spark, folder).current())
@@ -459,6 +477,40 @@ def daily_refresh(spark, folder):
     return refresh.daily_refresh(i.staged(), i.settings(), i.pool(), where)
 
 
+def validate_results_tables(spark, folder):
+    """Loads both profiles' staged rows into new results tables and checks what is stored, per suite."""
+    i = Inputs(spark, folder)
+    root, parts = fresh_location(spark, "stored-results"), []
+    for profile in PROFILES:
+        store.append_evals(i.staged().where(F.col("profile") == profile), f"{root}/{profile}")
+        parts.append(store.read_evals(spark, f"{root}/{profile}").select(F.lit(profile).alias("profile"), "*"))
+    return validation.validate_stored(parts[0].unionByName(parts[1]), i.suites(), i.settings())
+
+
+def backfill_missing_results(spark, folder, table: str = ""):
+    """Builds missing or unreadable challenge results from raw scores, appends them and returns every gap."""
+    i = Inputs(spark, folder)
+    table = table or fresh_location(spark, "challenge_results")
+    return backfill.backfill_results(i.challenge(), i.scores(), i.suites(), i.settings()["challenge"], table)
+
+
+def result_version_history(spark, folder):
+    """Adds all deliveries to the version history and returns it: each version with its period of validity."""
+    location = f"{_tables(spark, folder)}/result_history"
+    return history.record_versions(Inputs(spark, folder).staged(), location).drop("window_date")
+
+
+def rebuild_sample_tables(
+    spark, folder, seed: int = 42, start: str = "2025-12-15 00:00:00", periods: int = 125,
+    current_table: str = "sample_current_results", challenge_table: str = "sample_challenge_results",
+):
+    """Drops both sample results tables of the catalog, fills them anew and returns all their rows."""
+    i = Inputs(spark, folder)
+    tables = {"current": current_table, "challenge": challenge_table}
+    names = checks.pool_name_list(i.pool())
+    return samples.rebuild_sample_tables(i.suites(), i.settings(), names, tables, datetime.fromisoformat(start), periods, seed)
+
+
 def _generated(spark, folder, profile: str, seed: int, table: str):
     i = Inputs(spark, folder)
     names = checks.pool_name_list(i.pool())
@@ -511,6 +563,11 @@ def winner_forecast(spark, folder):
     return learning.winner_forecast(Inputs(spark, folder).challenge())
 
 
+def winner_forecast_accuracy(spark, folder):
+    """Daily hits of the winner forecast per suite and task type, next to those of the previous winner."""
+    return learning.forecast_accuracy(Inputs(spark, folder).challenge())
+
+
 def judge_reliability_em(spark, folder):
     """Each judge's estimated confusion between true and given scores (Dawid-Skene EM)."""
     confusion, _ = learning.judge_reliability(Inputs(spark, folder).scores())

@@ -128,7 +128,10 @@ def _largest_strong_component(names: list[str], beats: dict[str, set[str]]) -> l
 
 
 def fit_bradley_terry(wins: dict[tuple[str, str], int], tol: float = 1e-13, max_iter: int = 100_000) -> dict[str, float]:
-    """Maximum-likelihood strengths (product 1) by the minorise-maximise iteration."""
+    """Maximum-likelihood strengths (product 1) by the minorise-maximise iteration.
+
+    Raises an error instead of returning strengths that still move after ``max_iter`` iterations.
+    """
     names = sorted({a for a, _ in wins} | {b for _, b in wins})
     beats: dict[str, set[str]] = {}
     for (a, b), w in wins.items():
@@ -151,10 +154,11 @@ def fit_bradley_terry(wins: dict[tuple[str, str], int], tol: float = 1e-13, max_
         new = total_wins / denom
         new = new / math.exp(np.log(new).mean())
         if np.max(np.abs(np.log(new) - np.log(s))) < tol:
-            s = new
             break
         s = new
-    return {n: float(s[pos[n]]) for n in kept}
+    else:
+        raise RuntimeError(f"strengths did not settle in {max_iter} iterations")
+    return {n: float(new[pos[n]]) for n in kept}
 
 
 def bradley_terry_strengths(challenge: DataFrame) -> DataFrame:

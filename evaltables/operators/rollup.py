@@ -86,13 +86,12 @@ def windowed_winners(scores: DataFrame) -> DataFrame:
     )
 
 
-def challenge_results_from_scores(scores: DataFrame, eval_model: str, lag_minutes: int = 30) -> DataFrame:
-    """Challenge result rows built from raw scores: entries ordered by model name, rule winner.
+def results_from_statistics(stats: DataFrame, eval_model: str, lag_minutes: int = 30) -> DataFrame:
+    """Result rows built from per-model window statistics: entries ordered by model name, rule winner.
 
     Each window's entry list holds one element per model with scores in it, so it is bounded by the
     number of models, not by the number of scores.
     """
-    stats = challenge_rollup(scores)
     entry = F.struct(
         "model_name", "avg", "min", "max", "std", "task_duration_sec"
     )
@@ -108,6 +107,11 @@ def challenge_results_from_scores(scores: DataFrame, eval_model: str, lag_minute
     )
 
 
+def challenge_results_from_scores(scores: DataFrame, eval_model: str, lag_minutes: int = 30) -> DataFrame:
+    """Challenge result rows built from all raw scores."""
+    return results_from_statistics(challenge_rollup(scores), eval_model, lag_minutes)
+
+
 def as_staged_rows(results: DataFrame, batch_id: int) -> DataFrame:
     """Serializes built result rows into the staged row shape, payload as JSON text.
 

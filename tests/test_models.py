@@ -128,3 +128,10 @@ def test_judge_confusion_rows_are_distributions(spark):
     bad = answers.where(F.abs(F.aggregate("posterior", F.lit(0.0), lambda a, x: a + x) - 1) > 1e-9)
     assert bad.count() == 0
     assert answers.where(~F.col("latent_score").between(1, 5)).count() == 0
+
+
+def test_bradley_terry_reports_a_fit_that_does_not_settle():
+    wins = {("a", "b"): 9, ("b", "a"): 1, ("b", "c"): 9, ("c", "b"): 1}
+    assert ratings.fit_bradley_terry(wins)["a"] > 1
+    with pytest.raises(RuntimeError, match="did not settle"):
+        ratings.fit_bradley_terry(wins, max_iter=2)
