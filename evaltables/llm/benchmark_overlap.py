@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from .texts import text_key, text_of, words_of
+from .texts import staged, text_key, text_of, word_blocks, words_of
 
 
 def windows_of(words: Column, size: int) -> Column:
@@ -69,19 +69,16 @@ def find_overlap(
     At most ``broadcast_windows`` windows are broadcast at once; a larger benchmark is cut into
     parts by hash, with one pass over the documents for each.
     """
-    windows = benchmark_windows(benchmark, size).cache()
+    windows = staged(benchmark_windows(benchmark, size), "benchmark-windows")
     total = windows.count()
     lengths = sorted(r[0] for r in windows.select("length").distinct().collect())
-    doc_id = F.col("doc_id").cast("bigint")
-    words = docs.select(
-        doc_id.alias("doc_id"), text_key(doc_id, text_of()).alias("key"),
-        F.explode(F.array(words_of(text_of()))).alias("w"),
-    )
     # A run of length 0 stands for the document itself and carries its number of words.
-    whole = F.array(F.struct(F.size("w").alias("start"), F.lit(0).alias("length"), F.lit(0).cast("bigint").alias("hash")))
-    runs = words.select(
-        "doc_id", "key", "w", F.explode(F.concat(whole, *(windows_of(F.col("w"), n) for n in lengths))).alias("run")
-    ).select("doc_id", "key", "w", "run.*")
+    whole = F.when(F.col("begin") == 0, F.array(
+        F.struct(F.col("n_words").alias("start"), F.lit(0).alias("length"), F.lit(0).cast("bigint").alias("hash"))
+    )).otherwise(F.array())
+    runs = word_blocks(docs, overlap=size - 1).select(
+        "doc_id", "key", "begin", "w", F.explode(F.concat(whole, *(windows_of(F.col("w"), n) for n in lengths))).alias("run")
+    ).select("doc_id", "key", "begin", "w", "run.*")
     itself = docs.sparkSession.range(1).select(
         F.lit(0).alias("length"), F.lit(0).cast("bigint").alias("hash"),
         F.array().cast("array<string>").alias("window"), F.array().cast("array<string>").alias("items"),
@@ -94,7 +91,7 @@ def find_overlap(
         hits = runs.join(F.broadcast(some), ["length", "hash"]).filter(
             F.slice("w", F.col("start") + 1, F.greatest("length", F.lit(1))).eqNullSafe(F.col("window"))
             | (F.col("length") == 0)
-        ).select("doc_id", "key", "start", "length", "items")
+        ).select("doc_id", "key", (F.col("begin") + F.col("start")).alias("start"), "length", "items")
         found = hits if found is None else found.unionByName(hits)
     itself = F.col("length") == 0
     return (

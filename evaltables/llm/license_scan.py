@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from .texts import text_key, text_of, words_of
+from .texts import word_blocks
 
 # Short phrases that must stand word for word: phrase, label.
 PHRASES = (
@@ -59,28 +59,26 @@ def scan_licenses(docs: DataFrame, phrases=PHRASES, notices=NOTICES, share: floa
     and empty texts have no words; rows repeated in full are returned each.
     """
     templates = _templates(docs.sparkSession, phrases, notices)
-    doc_id = F.col("doc_id").cast("bigint")
-    words = docs.select(
-        doc_id.alias("doc_id"), text_key(doc_id, text_of()).alias("key"),
-        F.explode(F.array(words_of(text_of()))).alias("w"),
-    )
     pairs = F.transform(
         F.when(F.size("w") > 1, F.sequence(F.lit(1), F.size("w") - 1)).otherwise(F.array().cast("array<int>")),
         lambda i: F.struct((i - 1).alias("start"), F.xxhash64(F.get("w", i - 1), F.get("w", i)).alias("hash")),
     )
     # A start of -1 stands for the document itself, which joins a template row of its own.
-    whole = F.array(F.struct(F.lit(-1).alias("start"), F.lit(0).cast("bigint").alias("hash")))
+    whole = F.when(F.col("begin") == 0, F.array(
+        F.struct(F.lit(-1).alias("start"), F.lit(0).cast("bigint").alias("hash"))
+    )).otherwise(F.array())
     itself = docs.sparkSession.range(1).select(F.lit(0).cast("bigint").alias("hash"), F.lit(-1).alias("template"))
     hits = (
-        words.select("doc_id", "key", "w", F.explode(F.concat(whole, pairs)).alias("pair"))
-        .select("doc_id", "key", "w", "pair.*")
+        word_blocks(docs, overlap=1)
+        .select("doc_id", "key", "begin", "n_words", "w", F.explode(F.concat(whole, pairs)).alias("pair"))
+        .select("doc_id", "key", "begin", "n_words", "w", "pair.*")
         .join(F.broadcast(templates.unionByName(itself, allowMissingColumns=True)), "hash")
         .filter(
             ((F.col("start") < 0) & (F.col("template") < 0))
             | ((F.get("w", F.col("start")) == F.col("first")) & (F.get("w", F.col("start") + 1) == F.col("second")))
         )
     )
-    diagonal = F.col("start") - F.col("at")
+    diagonal = F.col("begin") + F.col("start") - F.col("at")
     # Groups of 2 * SHIFT diagonals, laid twice with an offset of SHIFT.
     near = F.array(
         F.floor(diagonal / (2 * SHIFT)) * 2, F.floor((diagonal + SHIFT) / (2 * SHIFT)) * 2 + 1
@@ -88,7 +86,7 @@ def scan_licenses(docs: DataFrame, phrases=PHRASES, notices=NOTICES, share: floa
     groups = F.when(F.col("exact"), F.array(diagonal.cast("bigint"))).otherwise(near)
     votes = (
         hits.select(
-            "doc_id", "key", "template", "label", "exact", "pairs", "at", F.when(F.col("start") < 0, F.size("w")).alias("n_words"),
+            "doc_id", "key", "template", "label", "exact", "pairs", "at", F.when(F.col("start") < 0, F.col("n_words")).alias("n_words"),
             F.explode(F.when(F.col("start") < 0, F.array(F.lit(0).cast("bigint"))).otherwise(groups)).alias("diagonal"),
         )
         .groupBy("key", "template", "diagonal").agg(

@@ -44,6 +44,25 @@ def text_key(*columns: Column) -> Column:
     )
 
 
+def word_blocks(docs: DataFrame, overlap: int, size: int = 32) -> DataFrame:
+    """The words of each text in blocks of ``size``, each followed by the first ``overlap`` words after it.
+
+    Runs of up to ``overlap`` + 1 words thus lie within a block, and rows made from a block carry a few
+    words instead of the whole text. Returns ``doc_id``, ``key``, ``begin`` (the words before the block),
+    ``n_words`` (those of the text, in its first block only) and ``w``. A text without words has one
+    empty block.
+    """
+    doc_id = F.col("doc_id").cast("bigint")
+    words = docs.select(
+        doc_id.alias("doc_id"), text_key(doc_id, text_of()).alias("key"), F.explode(F.array(words_of(text_of()))).alias("w")
+    )
+    begins = F.sequence(F.lit(0), F.greatest(F.size("w") - 1, F.lit(0)), F.lit(size))
+    blocks = F.transform(begins, lambda at: F.struct(
+        at.alias("begin"), F.when(at == 0, F.size("w")).alias("n_words"), F.slice("w", at + 1, size + overlap).alias("w")
+    ))
+    return words.select("doc_id", "key", F.explode(blocks).alias("block")).select("doc_id", "key", "block.*")
+
+
 def staged(df: DataFrame, name: str) -> DataFrame:
     """Write a frame to the shared folder and read it back.
 

@@ -16,6 +16,7 @@ from evaltables.llm import (
     packing, sharding, subword_likelihood, token_counts,
 )
 from evaltables.llm.jobs import vocabulary
+from evaltables.llm.texts import word_blocks
 
 WORD = re.compile(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+")
 # ``Text`` and ``row`` clash with names that operators could use themselves.
@@ -353,3 +354,31 @@ def test_pipeline_keeps_columns_between_stages(spark, docs, tmp_path):
         assert out.columns == docs.columns
     assert {11, 12, 13, 14} & {r["doc_id"] for r in out.collect()} == {13} or out.count() > 0
     assert os.path.exists(f"{tmp_path}/benchmark.parquet")
+
+
+def test_token_ids_of_marks_capitals_and_punctuation():
+    """Texts made up of characters that change when they are lower-cased, composed or joined."""
+    from tokenizers import Tokenizer
+
+    path, rng = vocabulary("word_bpe_49k.json"), random.Random(5)
+    tokenizer = Tokenizer.from_file(path)
+    with open(path, encoding="utf-8") as f:
+        words = packing.WordIds(f.read())
+    letters = list("aAbTtIiİıßẞΣσςéÉ.,!?;:|-'’ \t\n   12½ªöÖKÅ漢<>") + ["̈", "́", "̇", "ͅ", "\x85", "ǅ", "ﬁ", "👩", "‍"]
+    for text in ["T̈", "İ.", *("".join(rng.choices(letters, k=rng.randint(1, 14))) for _ in range(20_000))]:
+        ids = np.array(tokenizer.encode(text, add_special_tokens=False).ids, "<u4")
+        assert words.encode(text.encode()) == ids.tobytes(), ascii(text)
+
+
+def test_rows_made_from_a_long_text_carry_few_words(spark):
+    words = [f"w{i}" for i in range(5000)]
+    one = spark.createDataFrame([(1, " ".join(words)), (2, None)], "doc_id int, text string")
+    blocks = sorted(word_blocks(one, overlap=9, size=32).collect())
+    long = [b for b in blocks if b["doc_id"] == 1]
+    assert max(len(b["w"]) for b in long) == 41
+    assert [w for b in long for w in b["w"][:32]] == words
+    assert [b["n_words"] for b in blocks if b["begin"] == 0] == [5000, 0]
+    for found in (benchmark_overlap.find_overlap(one, one.selectExpr("doc_id item_id", "text")), license_scan.scan_licenses(one)):
+        plan = found._jdf.queryExecution().optimizedPlan().toString()
+        assert "begin" in plan and "Python" not in plan
+        assert found.filter("n_words = 5000").count() == 1
