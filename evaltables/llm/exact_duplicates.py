@@ -117,9 +117,10 @@ def duplicate_groups(docs: DataFrame, quotient_bits: int | None = None) -> DataF
         .groupBy(ascii_lower(F.col("text")).alias("text")).count().filter("count > 1")
         .select(F.unhex(F.sha2("text", 256)).alias("digest"))
     )
+    # Counted before the join, so that a very common text sends one row from each partition.
     groups = (
-        rows.join(equal, "digest", "left_semi").groupBy("digest")
-        .agg(F.max(F.struct("doc_id", "row_id")).alias("keep"), F.count("*").alias("group_size"))
+        rows.groupBy("digest").agg(F.max(F.struct("doc_id", "row_id")).alias("keep"), F.count("*").alias("group_size"))
+        .filter("group_size > 1").join(equal, "digest", "left_semi")
     )
     alone = F.col("group_size").isNull()
     return rows.join(groups, "digest", "left").select(

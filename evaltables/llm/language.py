@@ -125,6 +125,8 @@ def count_grams(labelled: DataFrame) -> DataFrame:
             for lang, texts in rows.groupby("lang")["text"]:
                 data = np.frombuffer(b"".join(START + t.lower() for t in texts), np.uint8).astype(np.int64)
                 gram = data[:-3] << 24 | data[1:-2] << 16 | data[2:-1] << 8 | data[3:]
+                ends = np.cumsum([len(t) + ORDER for t in texts])[:-1]
+                gram = np.delete(gram, (ends[:, None] - [1, 2, 3]).ravel())  # what stands before the next text
                 values, n = np.unique(gram, return_counts=True)
                 yield pa.RecordBatch.from_arrays(
                     [pa.array([lang] * len(values), pa.string()), pa.array(values), pa.array(n, pa.int64())],
@@ -151,42 +153,44 @@ def train(labelled: DataFrame, max_docs: int = 2000, max_contexts: int = 1 << 15
 
 
 def identify(docs: DataFrame, learn_from: Column, max_docs: int = 2000) -> DataFrame:
-    """Add ``lang_pred`` and ``score`` to every row, learning from labelled rows that match ``learn_from``.
+    """Add ``lang_pred``, ``score`` and ``bits`` to every row, learning from labelled rows that match ``learn_from``.
 
     ``lang_pred`` is one of the learned ``lang`` values, or ``und`` for a text that is null, has no
     letter, or when there was nothing to learn from. ``score`` is the share of the chosen language
-    among all, taking each as equally likely before reading the text; 0 for ``und``. Only the text
-    decides a prediction. Returns the columns of ``docs`` with a fresh pair of columns in the end;
-    columns of those names in ``docs`` are replaced.
+    among all, taking each as equally likely before reading the text; 0 for ``und``. ``bits`` is how many
+    bits that language needs for a byte of the text, null for ``und``. Only the text decides a prediction.
+    Returns the columns of ``docs`` with the three columns in the end; columns of those names in ``docs``
+    are replaced.
     """
     spark = docs.sparkSession
     model = spark.sparkContext.broadcast(train(docs.filter(learn_from), max_docs))
-    docs = docs.drop("lang_pred", "score")
+    docs = docs.drop("lang_pred", "score", "bits")
 
     def predict(texts: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         known = model.value
         for batch in texts:
-            lang, score = ["und"] * len(batch), np.zeros(len(batch))
+            lang, score, needed = ["und"] * len(batch), np.zeros(len(batch)), [None] * len(batch)
             at = np.flatnonzero(batch.notna())
             if known.langs and len(at):
                 bits = known.code_lengths([bytes(t) for t in batch.iloc[at]])
                 best = bits.argmin(1)
                 score[at] = 1 / np.exp2(np.maximum(bits.min(1, keepdims=True) - bits, -1000)).sum(1)
-                for i, k in zip(at, best):
-                    lang[i] = known.langs[k]
-            yield pd.DataFrame({"lang_pred": lang, "score": score})
+                for i, k, b in zip(at, best, bits.min(1)):
+                    lang[i], needed[i] = known.langs[k], b / len(batch.iloc[i])
+            yield pd.DataFrame({"lang_pred": lang, "score": score, "bits": pd.array(needed, "Float64")})
 
-    predicted = F.pandas_udf(predict, "lang_pred string, score double")
+    predicted = F.pandas_udf(predict, "lang_pred string, score double, bits double")
     text = F.when(F.col("text").rlike(LETTER), F.col("text").cast("binary"))
     return docs.withColumn("_predicted", predicted(text)).select(*(F.col(f"`{c}`") for c in docs.columns), "_predicted.*")
 
 
-def keep_identified(docs: DataFrame, max_docs: int = 2000) -> DataFrame:
-    """The rows of ``docs`` with a recognisable language, with all their columns.
+def keep_identified(docs: DataFrame, max_docs: int = 2000, max_bits: float = 8.0) -> DataFrame:
+    """The rows of ``docs`` written in a language that their labels teach, with all their columns.
 
-    Learns from every labelled row. Texts that are null or have no letter go. Without any labelled
-    row no text can be told from another by its language, so all texts with a letter stay.
+    Learns from every labelled row. Texts that are null or have no letter go, and so do texts for which
+    even the best language needs more than ``max_bits`` a byte: random bytes would take 8. Without any
+    labelled row no text can be told from another by its language, so all texts with a letter stay.
     """
     rows = docs.select("doc_id", "text", "lang", F.struct(*(F.col(f"`{c}`") for c in docs.columns)).alias("row"))
-    known = (F.col("lang_pred") != "und") | F.col("text").rlike(LETTER)
-    return identify(rows, F.lit(True), max_docs).filter(known).select("row.*")
+    found = identify(rows, F.lit(True), max_docs)
+    return found.filter(F.col("text").rlike(LETTER) & (F.coalesce("bits", F.lit(0.0)) <= max_bits)).select("row.*")

@@ -22,7 +22,7 @@ from .texts import staged, text_of
 
 SPACE = "▁"
 FLOOR = 1e-7  # least probability of a single byte, so that every word has a segmentation
-LONG = 64  # bytes; longer words are rare and scored one by one
+LONG = 64  # bytes; longer words are cut into parts, and parts that are still longer are scored one by one
 MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 
 BUNDLE = (
@@ -59,6 +59,8 @@ class Lattice:
         hashes = np.array([self._hash(np.frombuffer(x, np.uint8)[None])[0] for x in pieces], np.uint64)
         self.order = np.argsort(hashes)
         self.hashes = hashes[self.order]
+        texts = [x.decode() for x in pieces if len(x) > 1]
+        self.joined = np.unique([ord(a) << 21 | ord(b) for t in texts for a, b in zip(t, t[1:])]).astype(np.int64)
 
     @staticmethod
     def _hash(data: np.ndarray) -> np.ndarray:
@@ -88,17 +90,52 @@ class Lattice:
             reach[j, rows] = np.logaddexp(reach[j, rows], reach[i, rows] + self.log_p[piece])
         return reach
 
-    def log_probability(self, words: list[bytes]) -> np.ndarray:
-        """Log probability of each word over all its segmentations."""
+    def cut(self, words: list[bytes]) -> tuple[list[bytes], np.ndarray, np.ndarray]:
+        """The words in parts: distinct parts, and the word and part number of every occurrence.
+
+        Two characters that no piece joins always fall into different pieces, so a word's sum is the
+        product of its parts' sums. Text written without spaces falls into short parts that recur.
+        """
+        places, owners, found = {}, [], []
+        for i, word in enumerate(words):
+            text = word.decode(errors="surrogateescape")
+            code = np.frombuffer(text.encode("utf-32-le", "surrogatepass"), "<u4").astype(np.int64)
+            cuts = np.flatnonzero(~np.isin(code[:-1] << 21 | code[1:], self.joined)) + 1
+            for a, b in zip([0, *cuts.tolist()], [*cuts.tolist(), len(text)]):
+                part = text[a:b].encode(errors="surrogateescape")
+                owners.append(i)
+                found.append(places.setdefault(part, len(places)))
+        return list(places), np.array(owners, np.int64), np.array(found, np.int64)
+
+    def _whole(self, words: list[bytes]) -> np.ndarray:
+        """Log probability of the pieces of each word, without its stop."""
         out = np.zeros(len(words))
         for at, data in by_length(words):
-            out[at] = self.forward(data)[-1] + self.log_stop
+            out[at] = self.forward(data)[-1]
         return out
 
+    def log_probability(self, words: list[bytes]) -> np.ndarray:
+        """Log probability of each word over all its segmentations."""
+        long = [i for i, w in enumerate(words) if len(w) > LONG]
+        if not long:
+            return self._whole(words) + self.log_stop
+        parts, word, part = self.cut([words[i] for i in long])
+        out = self._whole([b"" if len(w) > LONG else w for w in words])
+        out[long] = np.bincount(word, self._whole(parts)[part], len(long))
+        return out + self.log_stop
+
     def expected(self, words: list[bytes]) -> np.ndarray:
         """How often each piece is expected in the words, over all segmentations."""
+        long = [w for w in words if len(w) > LONG]
+        if not long:
+            return self._expected(words, np.ones(len(words)))
+        parts, _, part = self.cut(long)
+        short = [w for w in words if len(w) <= LONG]
+        return self._expected(short, np.ones(len(short))) + self._expected(parts, np.bincount(part, minlength=len(parts)))
+
+    def _expected(self, words: list[bytes], times: np.ndarray) -> np.ndarray:
         out = np.zeros(len(self.log_p))
-        for _, data in by_length(words):
+        for at, data in by_length(words):
             arcs = list(self._arcs(data))
             reach = self.forward(data, arcs)
             rest = np.full_like(reach, -np.inf)
@@ -106,7 +143,7 @@ class Lattice:
             for i, j, rows, piece in reversed(arcs):
                 through = self.log_p[piece] + rest[j, rows]
                 rest[i, rows] = np.logaddexp(rest[i, rows], through)
-                share = np.exp(reach[i, rows] + through - reach[-1, rows])
+                share = np.exp(reach[i, rows] + through - reach[-1, rows]) * times[at[rows]]
                 out += np.bincount(piece, share, len(out))
         return out
 
