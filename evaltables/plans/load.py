@@ -3,8 +3,8 @@
 Two modes. :func:`load_results` appends every staged row, as a plain append does (rerunning it
 adds the rows again). :func:`resume_load` is restartable: it records committed batch ids per
 profile, skips them on the next run, loads each pending batch once (identical re-deliveries
-collapse), and writes each batch into its own partition folder with dynamic partition overwrite,
-so a run that stops before recording its commits is simply redone by the next run.
+collapse), and writes them into one folder for each load. A run that stops before recording its
+commits is redone by the next run, which writes into the same folder in its place.
 """
 
 from __future__ import annotations
@@ -13,9 +13,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..session import checkpoint_root
-from .store import RESULTS_SCHEMA, STORED_COLUMNS, _exists, append_evals, assign_ids, conform_rows
+from .store import RESULTS_SCHEMA, STORED_COLUMNS, _exists, append_evals, assign_ids, conform_rows, layout_by_type
 
-COMMIT_SCHEMA = "profile string, batch_id bigint"
+COMMIT_SCHEMA = "profile string, batch_id bigint, load int"
 BATCH_KEY = ["batch_id", "suite_id", "test_set_from", "type"]
 
 
@@ -36,17 +36,24 @@ def pending_rows(staged: DataFrame, profile: str, log_location: str) -> DataFram
     return staged.join(done, "batch_id", "left_anti").dropDuplicates(BATCH_KEY)
 
 
-def write_batches(pending: DataFrame, location: str) -> None:
-    """Writes each pending batch into its own partition folder, replacing any earlier attempt."""
+def next_load(spark: SparkSession, profile: str, log_location: str) -> int:
+    """The number of the profile's next load: one more than its last committed one."""
+    done = committed_batches(spark, log_location).where(F.col("profile") == profile)
+    return (done.agg(F.max("load")).first()[0] or 0) + 1
+
+
+def write_batches(pending: DataFrame, location: str, number: int) -> None:
+    """Writes the pending batches into the folder of one load, replacing any earlier attempt at it."""
     rows, _, _ = assign_ids(conform_rows(pending), location)
     (
-        rows.select(*STORED_COLUMNS).repartitionByRange("batch_id", "suite_id", "test_set_from").write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic").partitionBy("batch_id").parquet(location)
+        layout_by_type(rows.select(*STORED_COLUMNS)).withColumn("load", F.lit(number)).write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic").partitionBy("load").parquet(location)
     )
 
 
-def record_commits(pending: DataFrame, profile: str, log_location: str) -> None:
-    pending.select(F.lit(profile).alias("profile"), "batch_id").distinct().write.mode("append").parquet(log_location)
+def record_commits(pending: DataFrame, profile: str, log_location: str, number: int) -> None:
+    done = pending.select(F.lit(profile).alias("profile"), "batch_id", F.lit(number).alias("load")).distinct()
+    done.coalesce(1).write.mode("append").parquet(log_location)  # one short row for each batch
 
 
 def resume_load(staged: DataFrame, profile: str, location: str, log_location: str) -> None:
@@ -54,15 +61,17 @@ def resume_load(staged: DataFrame, profile: str, location: str, log_location: st
 
     The pending set is materialised first so that writing the commits cannot change it. Commits
     are recorded only after the data is in place; a stop before that reloads the same batches into
-    the same folders on the next run, replacing the partial attempt.
+    the same folder on the next run, replacing the partial attempt.
     """
-    checkpoint_root(staged.sparkSession)
+    spark = staged.sparkSession
+    checkpoint_root(spark)
     pending = pending_rows(staged, profile, log_location).checkpoint(eager=True)
     if pending.isEmpty():
         return
-    write_batches(pending, location)
-    record_commits(pending, profile, log_location)
+    number = next_load(spark, profile, log_location)
+    write_batches(pending, location, number)
+    record_commits(pending, profile, log_location, number)
 
 
 def read_loaded(spark: SparkSession, location: str) -> DataFrame:
-    return spark.read.schema(RESULTS_SCHEMA).parquet(location)
+    return spark.read.schema(RESULTS_SCHEMA).parquet(location).select(*STORED_COLUMNS)

@@ -2,8 +2,8 @@
 
 A results table is a Parquet folder (optionally registered in the session catalog). The payload is
 stored as a ``VARIANT`` so readers can extract any field without re-parsing JSON text. Rows are
-range-partitioned by (type, window start) on write, so each file holds one type's rows in time
-order and scans filtered by type or time skip whole files and row groups.
+dealt out by type and window start on write, so each file holds one type's rows in time order and
+scans filtered by type or time skip whole files and row groups.
 """
 
 from __future__ import annotations
@@ -102,9 +102,21 @@ def assign_ids(rows: DataFrame, location: str) -> tuple[DataFrame, int, int]:
     return numbered.withColumn("id", below + 1 + F.col("shift") + place).drop("part", "size", "shift", "place"), below, n
 
 
-def layout_by_type(rows: DataFrame) -> DataFrame:
-    """Keeps rows of one type together and in time order across output files."""
-    return rows.repartitionByRange("type", "test_set_from").sortWithinPartitions("type", "test_set_from")
+def layout_by_type(rows: DataFrame, rows_per_file: int = 1_000_000) -> DataFrame:
+    """Deals rows to partitions, and so to files, that each hold one exact type in time order.
+
+    A type with more than about ``rows_per_file`` rows is cut between windows. The plan of the files has
+    one row for each type and window, however many results these hold.
+    """
+    by_time = Window.partitionBy("type").orderBy("test_set_from").rowsBetween(Window.unboundedPreceding, -1)
+    earlier = F.coalesce(F.sum("count").over(by_time), F.lit(0))
+    cut = rows.groupBy("type", "test_set_from").count().select(
+        F.col("type").alias("of"), F.col("test_set_from").alias("at"), F.floor(earlier / rows_per_file).alias("part")
+    )
+    plan = cut.withColumn("file", (F.dense_rank().over(Window.orderBy("of", "part")) - 1).cast("int")).checkpoint(eager=True)
+    files = (plan.agg(F.max("file")).first()[0] or 0) + 1
+    dealt = rows.join(plan, F.col("type").eqNullSafe(F.col("of")) & F.col("test_set_from").eqNullSafe(F.col("at")))
+    return dealt.repartitionById(files, "file").select(*rows.columns).sortWithinPartitions("test_set_from")
 
 
 def append_evals(staged: DataFrame, location: str, name: str | None = None) -> tuple[int, DataFrame]:

@@ -139,7 +139,7 @@ def test_resume_after_a_stop_between_data_and_commit(spark):
     load.resume_load(first, "current", f"{root}/t", f"{root}/log")
     # A run that wrote the next batches' data but stopped before recording their commits.
     partial = load.pending_rows(rows.where(F.col("batch_id").isin(batches[:10])), "current", f"{root}/log")
-    load.write_batches(partial, f"{root}/t")
+    load.write_batches(partial, f"{root}/t", load.next_load(spark, "current", f"{root}/log"))
     load.resume_load(rows, "current", f"{root}/t", f"{root}/log")
     table = load.read_loaded(spark, f"{root}/t")
     assert table.count() == rows.dropDuplicates(STAGED_KEY).count()
