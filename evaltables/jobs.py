@@ -16,9 +16,11 @@ from pyspark.sql import functions as F
 
 from . import plans
 from .functions.payload import entries, parse_payload, stored_winner
-from .operators import audit, checks, decisions, generate, learning, ratings, reports, results, rollup, scores, validation
+from .operators import (
+    audit, checks, comparison, decisions, generate, learning, ratings, reports, results, rollup, scores, shifts, validation,
+)
 from .operators.profiles import load_settings
-from .plans import backfill, history, load, merge, quarantine, refresh, samples, store
+from .plans import backfill, history, load, merge, quarantine, refresh, restate, samples, store
 from .session import configure, fresh_location, output_root
 from .sources import (
     PROFILES,
@@ -308,6 +310,11 @@ def audit_results_against_scores(spark, folder):
     return audit.audit_results(i.staged(), i.scores())
 
 
+def find_score_shifts(spark, folder):
+    """Per suite, type and model in use: when its score level most clearly shifted, and by how much."""
+    return shifts.find_score_shifts(Inputs(spark, folder).current())
+
+
 def score_anomalies(spark, folder):
     """Current results more than 3 deviations from the model's mean over the previous 7 days."""
     return results.score_anomalies(Inputs(spark, folder).current())
@@ -360,6 +367,11 @@ def judge_bias(spark, folder):
     return scores.judge_bias(Inputs(spark, folder).scores())
 
 
+def paired_model_comparison(spark, folder):
+    """Per type and pair of models: their difference on items that the same judge scored for both."""
+    return comparison.paired_model_comparison(Inputs(spark, folder).scores())
+
+
 def judge_drift(spark, folder):
     """Per judge and week: counted scores, their mean, and the bias against other judges."""
     return scores.judge_drift(Inputs(spark, folder).scores())
@@ -494,6 +506,15 @@ def backfill_missing_results(spark, folder, table: str = ""):
     return backfill.backfill_results(i.challenge(), i.scores(), i.suites(), i.settings()["challenge"], table)
 
 
+def restate_late_results(spark, folder, table: str = ""):
+    """Appends restated rows for results with late scores and returns where the winner changed."""
+    i = Inputs(spark, folder)
+    s = i.settings()["challenge"]
+    return restate.restate_late_results(
+        i.scores(), s.eval_model, table or fresh_location(spark, "challenge_results"), s.window_minutes, s.lag_minutes
+    )
+
+
 def result_version_history(spark, folder):
     """Adds all deliveries to the version history and returns it: each version with its period of validity."""
     location = f"{_tables(spark, folder)}/result_history"
