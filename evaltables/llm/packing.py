@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from .texts import staged, text_of
 
 TRAILING = b".,!?;:|"
+MARKS = (b"\xcc", b"\xcd")  # first bytes of the marks that join ASCII letters
 PIECE_SCHEMA = "doc_id bigint, piece int, start bigint, length bigint, ids_crc32 bigint"
 
 
@@ -45,13 +46,11 @@ class WordIds(dict):
         return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4")
 
     def _learn(self, words: set[bytes]) -> None:
-        """Encode words as written. Capital ASCII letters get the ids of small ones, as in the tokenizer.
+        """Encode words of letters together; they hold one word end each, by which the ids are split.
 
-        Words of letters alone are encoded together; they hold one word end each, by which the ids are
-        split. Whether a word is one of these shows in lower case, which can add marks to a letter.
+        Whether a word is one of these shows in lower case, which can add a mark to a letter.
         """
-        small = {w: w.lower() if w.isascii() else w for w in words}
-        stems = {w.rstrip(TRAILING) for w in small.values()}
+        stems = {w.rstrip(TRAILING) for w in words}
         plain = [w for w in stems if w not in self and w.decode(errors="replace").lower().isalpha()]
         if plain:
             ids = self._encode(b" ".join(plain).decode())
@@ -59,23 +58,24 @@ class WordIds(dict):
             if len(cuts) == len(plain):
                 for word, a, b in zip(plain, [0, *cuts], cuts):
                     self[word] = ids[a:b].tobytes()
-        for original, word in small.items():
-            if word not in self:
-                stem = word.rstrip(TRAILING)
-                if stem in self and stem.decode().lower().isalpha():
-                    tail = word[len(stem):]
-                    if tail not in self:
-                        self[tail] = self._encode(tail.decode()).tobytes()
-                    self[word] = self[stem] + self[tail]
-                else:
-                    self[word] = self._encode(word.decode(errors="replace")).tobytes()
-            self[original] = self[word]
+        for word in words:
+            if word in self:
+                continue
+            stem = word.rstrip(TRAILING)
+            if stem in self and stem.decode().lower().isalpha():
+                tail = word[len(stem):]
+                if tail not in self:
+                    self[tail] = self._encode(tail.decode()).tobytes()
+                self[word] = self[stem] + self[tail]
+            else:
+                self[word] = self._encode(word.decode(errors="replace")).tobytes()
 
     def encode(self, text: bytes) -> bytes:
         lowered = text.lower()
-        if any(s in lowered for s in self.special):
+        # A mark may join a small letter and not the capital one, so such texts are encoded as written.
+        if any(m in text for m in MARKS) or any(s in lowered for s in self.special):
             return self._encode(text.decode(errors="replace")).tobytes()
-        words = text.split()
+        words = lowered.split()
         try:
             return b"".join(map(self.__getitem__, words))
         except KeyError:
