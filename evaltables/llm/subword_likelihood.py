@@ -60,7 +60,7 @@ class Lattice:
         self.order = np.argsort(hashes)
         self.hashes = hashes[self.order]
         texts = [x.decode() for x in pieces if len(x) > 1]
-        self.joined = np.unique([ord(a) << 21 | ord(b) for t in texts for a, b in zip(t, t[1:])]).astype(np.int64)
+        self.joined = np.unique([0, *(ord(a) << 21 | ord(b) for t in texts for a, b in zip(t, t[1:]))]).astype(np.int64)
 
     @staticmethod
     def _hash(data: np.ndarray) -> np.ndarray:
@@ -100,7 +100,9 @@ class Lattice:
         for i, word in enumerate(words):
             text = word.decode(errors="surrogateescape")
             code = np.frombuffer(text.encode("utf-32-le", "surrogatepass"), "<u4").astype(np.int64)
-            cuts = np.flatnonzero(~np.isin(code[:-1] << 21 | code[1:], self.joined)) + 1
+            pairs = code[:-1] << 21 | code[1:]
+            at = np.minimum(np.searchsorted(self.joined, pairs), len(self.joined) - 1)
+            cuts = np.flatnonzero(self.joined[at] != pairs) + 1
             for a, b in zip([0, *cuts.tolist()], [*cuts.tolist(), len(text)]):
                 part = text[a:b].encode(errors="surrogateescape")
                 owners.append(i)
