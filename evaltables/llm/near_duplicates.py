@@ -8,6 +8,9 @@ two. Nodes that have become small are compared exhaustively. Independent trees r
 pair at the threshold is missed about once in ten thousand. Sets that stay in large nodes for longer
 may part at more steps, so they get more trees.
 
+Near copies of one text part hardly ever. Where nodes stay large, their members are first compared with
+a few of them. What that links is one group already, whose members are compared only with the rest of a node.
+
 Signatures only suggest links. Each link is confirmed on the full shingle sets, and only links that
 connect a group are kept, so a group of many near copies costs rows in proportion to its size.
 """
@@ -28,6 +31,7 @@ from .texts import staged, text_key, text_of
 POSITIONS = 128  # tokens in a signature
 LIKELY = 0.15  # four standard errors of a similarity estimated from a signature
 SHALLOW = 3  # steps within which most sets reach a small node
+PIVOTS = 8  # members of a large node that all others are compared with
 BASE = np.uint64(0x9E3779B97F4A7C15)
 SPACES = np.isin(np.arange(256), [9, 10, 11, 12, 13, 32])
 _SEEDS = np.random.default_rng(7).integers(1, 2**63, (2, POSITIONS, 1), dtype=np.uint64) | np.uint64(1)
@@ -104,7 +108,7 @@ def shingle_documents(docs: DataFrame, size: int) -> DataFrame:
 
 
 def branch(frontier: DataFrame, threshold: float) -> DataFrame:
-    """One step down the trees: ``node`` and ``id`` of every child that a set goes to.
+    """One step down the trees: ``node``, ``id`` and ``known`` of every child that a set goes to.
 
     A node picks one position, or two, so that ``1 / threshold`` are picked on average: pairs at the
     threshold then keep meeting in about one child.
@@ -124,9 +128,12 @@ def branch(frontier: DataFrame, threshold: float) -> DataFrame:
             both = np.flatnonzero(mix(draw + np.uint64(1)) >> np.uint64(32) < second)
             rows, at = np.concatenate([np.arange(len(ids)), both]), np.concatenate([first, other[both]])
             child = mix(mix(node[rows] + at.astype(np.uint64)) ^ tokens[rows, at])
-            yield pa.RecordBatch.from_arrays([pa.array(child.view(np.int64)), pa.array(ids[rows])], names=["node", "id"])
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(child.view(np.int64)), pa.array(ids[rows]), batch.column("known").take(pa.array(rows))],
+                names=["node", "id", "known"],
+            )
 
-    return frontier.select("node", "id", "signature").mapInArrow(run, "node bigint, id bigint")
+    return frontier.select("node", "id", "known", "signature").mapInArrow(run, "node bigint, id bigint, known bigint")
 
 
 def trees_needed(threshold: float, depth: int, missed: float) -> int:
@@ -147,8 +154,43 @@ def trees_needed(threshold: float, depth: int, missed: float) -> int:
     return trees
 
 
+def beside_pivots(nodes: DataFrame, limit: int, broadcast_rows: int, turn: int = 0) -> DataFrame:
+    """Lists ``ids`` of about half of ``limit`` members of a node, each with the same few others of the node.
+
+    The few are the smallest ids of ``PIVOTS`` parts. Near copies that fill a node are among them, and so
+    connect the lists. A set that is in several nodes is listed in one of them, another one at each ``turn``.
+    """
+    nodes = staged(nodes.groupBy("id").agg(F.min_by("node", F.xxhash64("node", F.lit(turn))).alias("node")), "nodes")
+    parts = nodes.groupBy("node", F.pmod(F.xxhash64("id"), F.lit(PIVOTS))).agg(F.min("id").alias("id"), F.count("*").alias("n"))
+    pivots = _small(parts.groupBy("node").agg(F.collect_list("id").alias("pivots"), F.sum("n").alias("n")), broadcast_rows)
+    block = F.pmod(F.xxhash64("id", F.lit("block")), F.ceil(F.col("n") * 2 / limit))
+    return (
+        nodes.join(pivots, "node").groupBy("node", block.alias("block"))
+        .agg(F.collect_set("id").alias("ids"), F.first("pivots").alias("pivots"))
+        .select(F.array_sort(F.array_union("ids", "pivots")).alias("ids")).filter("size(ids) > 1")
+    )
+
+
+def around_groups(nodes: DataFrame, limit: int) -> tuple[DataFrame, DataFrame]:
+    """Divide nodes of which at most half of ``limit`` sets lie outside the largest group in ``known``.
+
+    Returns their parts and the rows of all other nodes. Each part has a share of the group and all the
+    other sets, so only members of the group may never meet. A node that is a single group has no parts.
+    """
+    groups = nodes.groupBy("node", "known").count().groupBy("node").agg(
+        F.max_by("known", "count").alias("largest"), F.max("count").alias("n"), F.sum("count").alias("count")
+    )
+    groups = staged(groups.filter(F.col("count") - F.col("n") <= limit // 2), "groups")
+    shares = F.ceil(F.col("n") * 2 / limit).cast("int")
+    own = F.array(F.pmod(F.xxhash64("id"), shares).cast("int"))
+    share = F.explode(F.when(F.col("known") == F.col("largest"), own).otherwise(F.sequence(F.lit(0), shares - 1)))
+    parts = nodes.join(groups.filter("count > n"), "node").select("node", "id", share.alias("share"))
+    return parts.select(F.xxhash64("node", "share").alias("node"), "id"), nodes.join(groups.select("node"), "node", "left_anti")
+
+
 def small_nodes(
-    sets: DataFrame, threshold: float, missed: float, limit: int, depth: int, broadcast_rows: int
+    sets: DataFrame, threshold: float, missed: float, limit: int, depth: int, broadcast_rows: int,
+    connect: Callable[[DataFrame], DataFrame] | None = None,
 ) -> DataFrame:
     """Branch trees until nodes have at most ``limit`` sets; returns each distinct list ``ids``.
 
@@ -156,13 +198,19 @@ def small_nodes(
     The others go through further trees, as many as the longest way to a small node calls for. Nodes
     that are still larger after ``depth`` steps are cut into blocks, and every two blocks are compared,
     so that no pair is left out.
+
+    ``connect`` gets lists of sets from nodes that stay large, and returns ``id`` and ``root`` of those it
+    finds connected. Sets with one root need not meet again, which ends most nodes of near copies.
     """
+    sets = sets.withColumn("known", F.col("id"))
     small, roots, planted, reached = [], sets, 0, min(SHALLOW, depth)
     while planted < (trees := trees_needed(threshold, reached, missed)):
         frontier = roots.withColumn("node", F.explode(F.sequence(F.lit(planted + 1), F.lit(trees)).cast("array<bigint>")))
         for step in range(1, depth + 1):
             rows = staged(branch(frontier, threshold), "branches")
-            sizes = staged(rows.groupBy("node").count().filter("count > 1"), "sizes")
+            several = F.min("known") < F.max("known")
+            sizes = rows.groupBy("node").agg(F.count("*").alias("count"), several.alias("several"))
+            sizes = staged(sizes.filter("several").drop("several"), "sizes")
             small.append(rows.join(sizes.filter(F.col("count") <= limit), "node").select("node", "id"))
             large = sizes.filter(F.col("count") > limit)
             if large.isEmpty():
@@ -175,9 +223,21 @@ def small_nodes(
                 small.append(pairs.select(F.xxhash64("node", F.least("own", "k"), F.greatest("own", "k")).alias("node"), "id"))
             else:
                 left = _small(left.select("node", "id"), broadcast_rows)
-                frontier = sets.join(left, "id")
                 if step == SHALLOW and not planted:
                     roots = sets.join(_small(left.select("id").distinct(), broadcast_rows), "id")
+                    for turn in range(2 if connect else 0):  # the second turn connects groups of different nodes
+                        members = left.join(roots.select("id", "known"), "id").select("node", F.col("known").alias("id"))
+                        found = connect(beside_pivots(members.distinct(), limit, broadcast_rows, turn))
+                        roots = roots.join(found.withColumnRenamed("id", "known"), "known", "left")
+                        roots = staged(roots.select("id", "signature", F.coalesce("root", "known").alias("known")), "roots")
+                    sets = roots
+                if connect and step >= SHALLOW:
+                    parts, left = around_groups(left.join(sets.select("id", "known"), "id"), limit)
+                    small.append(parts)
+                    left = _small(left.select("node", "id"), broadcast_rows)
+                    if left.isEmpty():
+                        break
+                frontier = sets.join(left, "id")
         planted, reached = trees, max(reached, step)
     lists = small[0]
     for more in small[1:]:
@@ -312,11 +372,7 @@ def near_duplicates(
         ).select(F.monotonically_increasing_id().alias("id"), "*"), "sets",
     )
     signatures = sets.select("id", "signature")
-    lists = staged(small_nodes(signatures, threshold, missed, node_limit, max_depth, broadcast_rows), "nodes")
-    likely = staged(
-        within_lists(lists, signatures.withColumnRenamed("signature", "data"), likely_groups(threshold), broadcast_rows).distinct(),
-        "likely",
-    )
+    texts = docs.select(text_key(text_of()).alias("text_key"), text_of().cast("binary").alias("text"))
 
     def shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         shingle = Shingler(shingle_words)
@@ -324,15 +380,29 @@ def near_duplicates(
             data = [shingle(t.as_py()).tobytes() for t in batch.column("text")]
             yield pa.RecordBatch.from_arrays([batch.column("id"), pa.array(data, pa.binary())], names=["id", "data"])
 
-    ids = _small(likely.select(F.explode("ids").alias("id")).distinct(), broadcast_rows)
-    wanted = _small(sets.join(ids, "id").select("id", "text_key"), broadcast_rows)
-    texts = docs.select(text_key(text_of()).alias("text_key"), text_of().cast("binary").alias("text"))
-    full = staged(
-        texts.join(wanted, "text_key").select("id", "text")
-        .dropDuplicates(["id"]).mapInArrow(shingles, "id bigint, data binary"), "full-sets",
-    )
-    groups = within_lists(likely, full, linked_groups(threshold), broadcast_rows)
-    links = groups.select(F.explode("ids").alias("a"), F.array_min("ids").alias("b")).filter("a > b")
+    def links_within(lists: DataFrame) -> DataFrame:
+        """Links ``a`` > ``b`` that connect the members of each list as far as their full sets do."""
+        data = signatures.withColumnRenamed("signature", "data")
+        likely = staged(within_lists(lists, data, likely_groups(threshold), broadcast_rows).distinct(), "likely")
+        ids = _small(likely.select(F.explode("ids").alias("id")).distinct(), broadcast_rows)
+        wanted = _small(sets.join(ids, "id").select("id", "text_key"), broadcast_rows)
+        full = staged(
+            texts.join(wanted, "text_key").select("id", "text")
+            .dropDuplicates(["id"]).mapInArrow(shingles, "id bigint, data binary"), "full-sets",
+        )
+        groups = within_lists(likely, full, linked_groups(threshold), broadcast_rows)
+        return groups.select(F.explode("ids").alias("a"), F.array_min("ids").alias("b")).filter("a > b")
+
+    early = []  # links between near copies that the trees could not part
+
+    def connect(lists: DataFrame) -> DataFrame:
+        early.append(staged(connected_components(links_within(staged(lists, "pivots"))), "early"))
+        return early[-1]
+
+    lists = staged(small_nodes(signatures, threshold, missed, node_limit, max_depth, broadcast_rows, connect), "nodes")
+    links = links_within(lists)
+    for found in early:
+        links = links.unionByName(found.select(F.col("id").alias("a"), F.col("root").alias("b")))
     roots = connected_components(links)
     members = sets.join(roots, "id", "left").select("set_key", "first_id", F.coalesce("root", "id").alias("root"))
     names = members.groupBy("root").agg(F.min("first_id").alias("component_id"))

@@ -281,6 +281,34 @@ def test_near_copies_of_one_original(spark):
     assert met >= len(rows) - 4
 
 
+def test_many_near_copies_end_in_few_comparisons(spark):
+    """A group far larger than a node is divided once connected, and texts half like it stay apart."""
+    rng = random.Random(12)
+    original = [f"w{i}" for i in range(300)]
+    rows = []
+    for i in range(1500):
+        words = original.copy()
+        words[rng.randrange(300)] = f"x{i}"
+        rows.append((i, " ".join(words)))
+    rows += [(i, " ".join(original[:150] + [f"y{i}_{k}" for k in range(150)])) for i in range(1500, 1530)]
+    rows.append((1530, " ".join(original[:255] + [f"z{k}" for k in range(30)])))  # 251 of 326 shingles shared
+    found = near_duplicates.near_duplicates(spark.createDataFrame(rows, "doc_id bigint, text string"), node_limit=100)
+    assert {r["doc_id"]: r["component_id"] for r in found.collect()} == {i: i if 1500 <= i < 1530 else 0 for i in range(1531)}
+
+
+def test_only_members_of_one_group_may_miss_each_other(spark):
+    nodes = spark.range(300).select(
+        F.lit(7).cast("bigint").alias("node"), "id", F.when(F.col("id") < 280, 0).otherwise(F.col("id")).alias("known")
+    )
+    single = nodes.filter("known = 0").withColumn("node", F.lit(8).cast("bigint"))
+    mixed = nodes.select(F.lit(9).cast("bigint").alias("node"), "id", F.col("id").alias("known"))
+    parts, left = near_duplicates.around_groups(nodes.unionByName(single).unionByName(mixed), 50)
+    lists = [{r["id"] for r in rows} for rows in (p["rows"] for p in parts.groupBy("node").agg(F.collect_list(F.struct("id")).alias("rows")).collect())]
+    assert all(len(ids) < 60 and ids >= set(range(280, 300)) for ids in lists)
+    assert set().union(*lists) == set(range(300))
+    assert {r["node"] for r in left.select("node").distinct().collect()} == {9} and left.count() == 300
+
+
 def test_language_of_held_out_texts(spark, docs, empty):
     rng = random.Random(5)
     parts = {"a": ["th", "ing", "er", "an"], "b": ["sch", "ung", "ei", "ü"]}
