@@ -8,19 +8,23 @@ partition's emptiest sequence, are exchanged between partitions and packed again
 
 from __future__ import annotations
 
+import json
 import os
+import string
 import zlib
 from collections.abc import Iterator
+from unicodedata import is_normalized
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from .texts import staged, text_of
 
-TRAILING = b".,!?;:|"
+TRAILING = string.punctuation.encode()
 MARKS = (b"\xcc", b"\xcd")  # first bytes of the marks that join ASCII letters
 PIECE_SCHEMA = "doc_id bigint, piece int, start bigint, length bigint, ids_crc32 bigint"
 
@@ -37,52 +41,98 @@ class WordIds(dict):
         from tokenizers import Tokenizer
 
         self.tokenizer, self.cached_words = Tokenizer.from_str(tokenizer), cached_words
+        self.unnormalized = Tokenizer.from_str(json.dumps(json.loads(tokenizer) | {"normalizer": None}))
         ends = [i for t, i in self.tokenizer.get_vocab().items() if t.endswith("</w>")]
         self.ends = np.zeros(max(ends) + 3, bool)
         self.ends[ends] = True
         self.special = [t.content.encode() for t in self.tokenizer.get_added_tokens_decoder().values()]
+        self.null_id = self._encode(b"\0")[-1]
 
-    def _encode(self, text: str) -> np.ndarray:
-        return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4")
+    def _encode(self, text: bytes, normal: bool = False) -> np.ndarray:
+        tokenizer = self.unnormalized if normal else self.tokenizer
+        [found] = tokenizer.encode_batch_fast([text.decode(errors="replace")], add_special_tokens=False)
+        return np.array(found.ids, "<u4")
 
-    def _learn(self, words: set[bytes]) -> None:
-        """Encode words of letters together; they hold one word end each, by which the ids are split.
+    def _keep(self, words: list[bytes], ids: np.ndarray, starts: list[int], ends: list[int]) -> None:
+        data = ids.tobytes()
+        self.update((word, data[4 * a : 4 * b]) for word, a, b in zip(words, starts, ends))
 
-        Whether a word is one of these shows in lower case, which can add a mark to a letter.
+    def _learn(self, words: list[bytes]) -> None:
+        """Encode new words together. Punctuation after letters shares no token with them and is encoded apart.
+
+        Words of letters hold one word end each, by which their ids are split. Normalising would not
+        change them, so that step is left out. Other words are split by null characters between them.
         """
-        stems = {w.rstrip(TRAILING) for w in words}
-        plain = [w for w in stems if w not in self and w.decode(errors="replace").lower().isalpha()]
-        if plain:
-            ids = self._encode(b" ".join(plain).decode())
-            cuts = np.flatnonzero(self.ends[ids]) + 1
-            if len(cuts) == len(plain):
-                for word, a, b in zip(plain, [0, *cuts], cuts):
-                    self[word] = ids[a:b].tobytes()
+        letters, others, ended = set(), set(), []
         for word in words:
-            if word in self:
-                continue
             stem = word.rstrip(TRAILING)
-            if stem in self and stem.decode().lower().isalpha():
-                tail = word[len(stem):]
-                if tail not in self:
-                    self[tail] = self._encode(tail.decode()).tobytes()
-                self[word] = self[stem] + self[tail]
+            text = stem.decode(errors="replace")
+            if text.isalpha() and (text.isascii() or text == text.lower() and is_normalized("NFC", text)):
+                letters.add(stem)
+                if len(stem) < len(word):
+                    ended.append((word, stem, word[len(stem):]))
+                    others.add(ended[-1][2])
+            else:
+                others.add(word)
+        if letters := [w for w in letters if w not in self]:
+            ids = self._encode(b" ".join(letters), normal=True)
+            cuts = (np.flatnonzero(self.ends[ids]) + 1).tolist()
+            if len(cuts) == len(letters):
+                self._keep(letters, ids, [0, *cuts], cuts)
             else:
-                self[word] = self._encode(word.decode(errors="replace")).tobytes()
+                others.update(letters)
+        for word in [w for w in others if b"\0" in w]:
+            self[word] = self._encode(word).tobytes()
+        if others := [w for w in others if w not in self]:
+            ids = self._encode(b" \0 ".join(others))
+            cuts = np.flatnonzero(ids == self.null_id).tolist()
+            self._keep(others, ids, [0, *(c + 1 for c in cuts)], [*cuts, len(ids)])
+        self.update((word, self[stem] + self[tail]) for word, stem, tail in ended)
+
+    def encode_all(self, texts: list[bytes]) -> list[bytes]:
+        """The ids of each text. A word is looked up once for all texts."""
+        as_written, lowered = {}, []
+        for i, text in enumerate(texts):
+            low = text.lower()
+            # A mark may join a small letter and not the capital one, so such texts are encoded as written.
+            if any(m in text for m in MARKS) or any(s in low for s in self.special):
+                as_written[i], low = self._encode(text).tobytes(), b""
+            lowered.append(low)
+        split = pc.ascii_split_whitespace(pa.array(lowered, pa.binary()).view(pa.string()))
+        coded = split.values.dictionary_encode()
+        words = coded.dictionary.view(pa.binary()).to_numpy(zero_copy_only=False).tolist()
+        if len(self) > self.cached_words:
+            self.clear()
+        if new := [w for w in words if w not in self]:
+            self._learn(new)
+        by_word = [self[w] for w in words]
+        ids = np.frombuffer(b"".join(by_word), "<u4")
+        sizes = np.fromiter(map(len, by_word), np.int64, len(words)) // 4
+        # The ids of every word in the texts are copied from where the word's ids stand in ``ids``.
+        at = coded.indices.to_numpy()
+        ends = np.concatenate([[0], np.cumsum(sizes[at])])
+        places = np.repeat((np.cumsum(sizes) - sizes)[at] - ends[:-1], sizes[at])
+        places += np.arange(len(places))
+        data = ids[places].tobytes()
+        cuts = (4 * ends[split.offsets.to_numpy()]).tolist()
+        return [as_written.get(i, data[a:b]) for i, (a, b) in enumerate(zip(cuts, cuts[1:]))]
 
     def encode(self, text: bytes) -> bytes:
-        lowered = text.lower()
-        # A mark may join a small letter and not the capital one, so such texts are encoded as written.
-        if any(m in text for m in MARKS) or any(s in lowered for s in self.special):
-            return self._encode(text.decode(errors="replace")).tobytes()
-        words = lowered.split()
-        try:
-            return b"".join(map(self.__getitem__, words))
-        except KeyError:
-            if len(self) > self.cached_words:
-                self.clear()
-            self._learn({w for w in words if w not in self})
-            return b"".join(map(self.__getitem__, words))
+        return self.encode_all([text])[0]
+
+
+def by_bytes(batch: pa.RecordBatch, limit: int = 8_000_000) -> Iterator[tuple[list[int], list[bytes]]]:
+    """The ids and texts of a batch in runs that end when their texts reach ``limit`` bytes."""
+    ids, texts, size = [], [], 0
+    for doc_id, text in zip(batch.column("doc_id").to_pylist(), batch.column("text")):
+        ids.append(doc_id)
+        texts.append(text.as_py())
+        size += len(texts[-1])
+        if size >= limit:
+            yield ids, texts
+            ids, texts, size = [], [], 0
+    if ids:
+        yield ids, texts
 
 
 _IDS: dict[int, WordIds] = {}
@@ -104,11 +154,12 @@ def token_pieces(docs: DataFrame, tokenizer_file: str, capacity: int = 2048, end
             encoder = _IDS[key] = WordIds(tokenizer.value)
         for batch in batches:
             rows = []
-            for doc_id, text in zip(batch.column("doc_id").to_pylist(), batch.column("text")):
-                ids = encoder.encode(text.as_py()) + end
-                for k, at in enumerate(range(0, len(ids), 4 * capacity)):
-                    part = ids[at : at + 4 * capacity]
-                    rows.append((doc_id, k, at // 4, len(part) // 4, zlib.crc32(part)))
+            for doc_ids, texts in by_bytes(batch):
+                for doc_id, ids in zip(doc_ids, encoder.encode_all(texts)):
+                    ids += end
+                    for k, at in enumerate(range(0, len(ids), 4 * capacity)):
+                        part = ids[at : at + 4 * capacity]
+                        rows.append((doc_id, k, at // 4, len(part) // 4, zlib.crc32(part)))
             types = (pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.int64())
             columns = zip(*rows) if rows else [()] * 5
             yield pa.RecordBatch.from_arrays(

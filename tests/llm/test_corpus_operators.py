@@ -8,6 +8,7 @@ import zlib
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -398,6 +399,30 @@ def test_token_ids_of_marks_capitals_and_punctuation():
         assert words.encode(text.encode()) == ids.tobytes(), ascii(text)
 
 
+def test_new_words_of_many_texts_are_encoded_together(monkeypatch):
+    from tokenizers import Tokenizer
+
+    path, rng, calls = vocabulary("word_bpe_49k.json"), random.Random(8), []
+    tokenizer = Tokenizer.from_file(path)
+    with open(path, encoding="utf-8") as f:
+        words = packing.WordIds(f.read())
+    encode = words._encode
+    monkeypatch.setattr(words, "_encode", lambda *a, **k: calls.append(a) or encode(*a, **k))
+    word = lambda: "".join(rng.choices("abcdeéßΣК", k=8)) + rng.choice(["", ".", "###", "-x", "7"])
+    texts = [" ".join(word() for _ in range(20)) for _ in range(300)]
+    expected = [np.array(tokenizer.encode(t, add_special_tokens=False).ids, "<u4").tobytes() for t in texts]
+    assert words.encode_all([t.encode() for t in texts]) == expected
+    assert len(calls) <= 2
+
+
+def test_texts_are_taken_in_runs_of_limited_bytes():
+    texts = [b"", b"abc", b"d", b"efghij", b"k"]
+    batch = pa.RecordBatch.from_arrays([pa.array(range(5)), pa.array(texts)], names=["doc_id", "text"])
+    runs = list(packing.by_bytes(batch, limit=4))
+    assert runs == [([0, 1, 2], texts[:3]), ([3], texts[3:4]), ([4], texts[4:])]
+    assert list(packing.by_bytes(batch.slice(5), limit=4)) == []
+
+
 def test_rows_made_from_a_long_text_carry_few_words(spark):
     words = [f"w{i}" for i in range(5000)]
     one = spark.createDataFrame([(1, " ".join(words)), (2, None)], "doc_id int, text string")
