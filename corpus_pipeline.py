@@ -12,30 +12,36 @@ from pyspark.sql import DataFrame, SparkSession
 from evaltables.llm import benchmark_overlap, exact_duplicates, language, near_duplicates, packing
 from evaltables.llm.jobs import read, vocabulary
 from evaltables.llm.texts import staged
+from evaltables.session import configure
 
 
 def identify_language(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop documents without a recognisable language."""
+    configure(spark)
     return language.keep_identified(docs)
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Keep one document of each distinct text."""
+    configure(spark)
     return exact_duplicates.drop_duplicates(docs)
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Keep one document of each group that shares three quarters of its five-word shingles."""
+    configure(spark)
     return near_duplicates.drop_near_duplicates(docs, 0.75, 5)
 
 
 def drop_benchmark_passages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop documents that contain ten consecutive words of a benchmark item."""
+    configure(spark)
     return benchmark_overlap.drop_contaminated(docs, read(spark, folder, "benchmark"), 10)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Pack the remaining documents into sequences of 2048 tokens."""
+    configure(spark)
     return packing.pack_documents(docs, vocabulary("word_bpe_49k.json"), 2048)
 
 

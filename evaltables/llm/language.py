@@ -100,12 +100,13 @@ class ContextModel:
         sizes = np.array([len(t) for t in texts], np.int64)
         ends = np.cumsum(sizes + ORDER)
         starts = ends - sizes
-        data = self.classes[np.frombuffer(b"".join(START + t.lower() for t in texts), np.uint8)]
+        text = np.frombuffer(b"".join(START + t.lower() for t in texts), np.uint8)
         out = np.zeros((len(texts), len(self.langs)))
-        for a in range(ORDER, len(data), WINDOW):
-            b = min(a + WINDOW, len(data))
-            row = self.rows[data[a - 3 : b - 3], data[a - 2 : b - 2], data[a - 1 : b - 1]]
-            at = row.astype(np.int64) * self.width + data[a:b]
+        for a in range(ORDER, len(text), WINDOW):
+            b = min(a + WINDOW, len(text))
+            data = self.classes[text[a - ORDER : b]]
+            row = self.rows[data[:-3], data[1:-2], data[2:-1]]
+            at = row.astype(np.int64) * self.width + data[ORDER:]
             low, high = np.searchsorted(ends, a, "right"), np.searchsorted(starts, b, "left")
             here = slice(low, high)
             if low < high:

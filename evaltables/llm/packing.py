@@ -14,11 +14,13 @@ import string
 import zlib
 from collections.abc import Iterator
 from unicodedata import is_normalized
+from weakref import WeakKeyDictionary
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -33,10 +35,10 @@ class WordIds(dict):
     """Token ids by word, as the little-endian bytes of unsigned 32-bit numbers.
 
     White space never becomes part of a token, so a text's ids are those of its words in a row.
-    ``cached_words`` bounds the memory; the cache is emptied when full.
+    ``cached_words`` bounds the memory, at about 0.4 KB a word; the cache is emptied when full.
     """
 
-    def __init__(self, tokenizer: str, cached_words: int = 800_000):
+    def __init__(self, tokenizer: str, cached_words: int = 200_000):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from tokenizers import Tokenizer
 
@@ -135,7 +137,14 @@ def by_bytes(batch: pa.RecordBatch, limit: int = 8_000_000) -> Iterator[tuple[li
         yield ids, texts
 
 
-_IDS: dict[int, WordIds] = {}
+_IDS: WeakKeyDictionary[Broadcast, WordIds] = WeakKeyDictionary()
+
+
+def word_ids(tokenizer: Broadcast) -> WordIds:
+    """The worker's word ids. They go with the broadcast, which a worker drops at its first task without it."""
+    if tokenizer not in _IDS:
+        _IDS[tokenizer] = WordIds(tokenizer.value)
+    return _IDS[tokenizer]
 
 
 def token_pieces(docs: DataFrame, tokenizer_file: str, capacity: int = 2048, end_id: int = 0) -> DataFrame:
@@ -148,10 +157,7 @@ def token_pieces(docs: DataFrame, tokenizer_file: str, capacity: int = 2048, end
     end = np.array([end_id], "<u4").tobytes()
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = _IDS.get(key := hash(tokenizer.value))
-        if encoder is None:
-            _IDS.clear()
-            encoder = _IDS[key] = WordIds(tokenizer.value)
+        encoder = word_ids(tokenizer)
         for batch in batches:
             rows = []
             for doc_ids, texts in by_bytes(batch):

@@ -1,9 +1,11 @@
 """Every corpus operator against a plain version on small, odd documents made up for these tests."""
 
+import gc
 import hashlib
 import os
 import random
 import re
+import weakref
 import zlib
 from collections import Counter
 
@@ -415,6 +417,29 @@ def test_new_words_of_many_texts_are_encoded_together(monkeypatch):
     assert len(calls) <= 2
 
 
+def test_word_ids_go_with_their_vocabulary(spark):
+    with open(vocabulary("word_bpe_49k.json"), encoding="utf-8") as f:
+        tokenizer = spark.sparkContext.broadcast(f.read())
+    known = weakref.ref(packing.word_ids(tokenizer))
+    assert packing.word_ids(tokenizer) is known()
+    del tokenizer
+    gc.collect()
+    assert known() is None
+
+
+def test_workers_get_long_texts_in_batches_of_limited_bytes(spark):
+    import corpus_pipeline
+
+    def sizes(batches):
+        for batch in batches:
+            yield pa.RecordBatch.from_arrays([pa.array([batch.nbytes])], names=["n"])
+
+    spark.conf.unset("spark.sql.execution.arrow.maxBytesPerBatch")
+    docs = spark.range(0, 3000, 1, 1).select(F.col("id").alias("doc_id"), F.expr("repeat('word ', 2000)").alias("text"))
+    assert corpus_pipeline.drop_exact_copies(spark, docs, "").count() == 1
+    assert docs.select("text").mapInArrow(sizes, "n bigint").agg(F.max("n")).first()[0] < 10_000_000
+
+
 def test_texts_are_taken_in_runs_of_limited_bytes():
     texts = [b"", b"abc", b"d", b"efghij", b"k"]
     batch = pa.RecordBatch.from_arrays([pa.array(range(5)), pa.array(texts)], names=["doc_id", "text"])
